@@ -59,3 +59,12 @@ def work_folder(spark: SparkSession, job: str) -> str:
     """
     root = checkpoint_root(spark)
     return os.path.join(root, "kestrel", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI or plain path as a plain filesystem path (for embedded databases)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
