@@ -17,7 +17,9 @@ from kestrel.operators.aggregate import approx_distinct
 from kestrel.operators.layout import compact_write
 from kestrel.operators.ordering import top_k
 from kestrel.operators.records import distinct_records
-from kestrel.session import work_folder
+from kestrel.session import local_path, work_folder
+from kestrel.sources.partition_sink import export_partitions, parquet_file_store
+from kestrel.sources.store import materialise
 from kestrel.sources.tables import read_table
 
 # Relative standard deviation of the distinct-address estimate. The promised
@@ -105,3 +107,14 @@ def compact_output_files(spark: SparkSession, data_dir: str, n: int = 4) -> Data
     log = _log(spark, data_dir)
     path = compact_write(log, work_folder(spark, "compact_access_log"), n)
     return spark.read.schema(log.schema).parquet(path)
+
+
+def partition_sink_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Push every access-log row to a file store, one connection per partition; report per partition.
+
+    The report is written out (which runs the export) and read back.
+    """
+    root = work_folder(spark, "access_log_export")
+    store = parquet_file_store(local_path(f"{root}/store"))
+    report = export_partitions(_log(spark, data_dir), store)
+    return materialise(report, f"{root}/report")
