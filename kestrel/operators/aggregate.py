@@ -66,6 +66,12 @@ def exact_mean(df: DataFrame, value: str) -> DataFrame:
         n.alias("n"))
 
 
-def approx_distinct(col: str, relative_sd: float) -> Column:
-    """HyperLogLog++ distinct-count estimate with the given relative standard deviation."""
-    return F.approx_count_distinct(col, rsd=relative_sd)
+def approx_distinct(col: str, lg_config_k: int = 16) -> Column:
+    """HyperLogLog estimate of the number of distinct non-null values, as double.
+
+    Each task builds a compact, mergeable sketch of ``2^lg_config_k`` registers
+    (relative standard error about ``1.04 / sqrt(2^lg_config_k)``, 0.4% at 16)
+    and only the sketches are shuffled and merged. Small sets are counted
+    exactly in the sketch's sparse mode. No values, 0.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")

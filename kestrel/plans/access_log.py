@@ -22,9 +22,9 @@ from kestrel.sources.partition_sink import export_partitions, parquet_file_store
 from kestrel.sources.store import materialise
 from kestrel.sources.tables import read_table
 
-# Relative standard deviation of the distinct-address estimate. The promised
-# bound is 3% relative error; 0.75% puts it four standard deviations out.
-ADDRESS_ESTIMATE_RSD = 0.0075
+# Sketch size of the distinct-address estimate: 2^16 registers, a relative
+# standard error near 0.4%, so the 3% error bound lies seven errors out.
+ADDRESS_SKETCH_LG_K = 16
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per virtual host (case kept): HyperLogLog estimate of distinct valid addresses, exact requests."""
     reqs = with_ip_number(_requests(spark, data_dir, "host", "client_ip"))
     return (reqs.groupBy("host")
-            .agg(approx_distinct("ip_num", ADDRESS_ESTIMATE_RSD).cast("double").alias("clients_est"),
+            .agg(approx_distinct("ip_num", ADDRESS_SKETCH_LG_K).alias("clients_est"),
                  F.count(F.lit(1)).alias("requests")))
 
 

@@ -19,9 +19,9 @@ from kestrel.session import work_folder
 from kestrel.sources.tables import read_table
 from kestrel.sources.text import read_lines
 
-# Relative standard deviation of the vocabulary estimate. The promised bound
-# is 2% relative error; 0.5% puts it four standard deviations out.
-VOCABULARY_ESTIMATE_RSD = 0.005
+# Sketch size of the vocabulary estimate: 2^16 registers, a relative standard
+# error near 0.4%, so the 2% error bound lies five errors out.
+VOCABULARY_SKETCH_LG_K = 16
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def words_by_length_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words, with the exact token count."""
     occ = word_occurrences(_lines(spark, data_dir).select("line"), "line")
-    return occ.agg(approx_distinct("word", VOCABULARY_ESTIMATE_RSD).cast("double").alias("words_est"),
+    return occ.agg(approx_distinct("word", VOCABULARY_SKETCH_LG_K).alias("words_est"),
                    F.count(F.lit(1)).alias("tokens"))
 
 
