@@ -20,15 +20,16 @@ def ipv4_to_number(ip: Column | str) -> Column:
     """``a*2^24 + b*2^16 + c*2^8 + d`` for a valid dotted quad, else null.
 
     Leading zeros read as decimal (``010.001.002.003`` is ``10.1.2.3``). Spaces,
-    signs, missing or extra parts and parts above 255 give null.
+    signs, missing or extra parts and parts above 255 give null. One regular
+    expression checks the shape; the parts are then split out and range-checked
+    as integers.
     """
     s = _col(ip)
-    parts = [F.regexp_extract(s, DOTTED_QUAD, i).cast("bigint") for i in range(1, 5)]
-    in_range = parts[0] <= 255
-    for p in parts[1:]:
-        in_range = in_range & (p <= 255)
-    number = (F.shiftleft(parts[0], 24) + F.shiftleft(parts[1], 16)
-              + F.shiftleft(parts[2], 8) + parts[3])
+    parts = F.split(s, r"\.", 4)
+    p = [parts.getItem(i).cast("int") for i in range(4)]
+    in_range = (p[0] <= 255) & (p[1] <= 255) & (p[2] <= 255) & (p[3] <= 255)
+    number = (p[0].cast("bigint") * 16777216 + p[1].cast("bigint") * 65536
+              + p[2].cast("bigint") * 256 + p[3].cast("bigint"))
     return F.when(s.rlike(DOTTED_QUAD) & in_range, number).cast("bigint")
 
 

@@ -55,30 +55,44 @@ def cartesian(left: DataFrame, right: DataFrame, max_broadcast_rows: int = DEFAU
     return left.crossJoin(bounded_broadcast(right, max_broadcast_rows))
 
 
-def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
-                  left_out: str, right_out: str) -> DataFrame:
-    """One row per key found on either side, with each side's values as a list.
+def sorted_lists(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """One row per key with its values as an ascending list, repeats and nulls kept.
 
-    Each side is first reduced to ``(key, value, copies)`` with partial
-    aggregation, so a hot key with many repeated values shuffles one row per
-    distinct value, not one per occurrence. The lists are then rebuilt sorted
-    ascending with repeats, null values kept as null elements, and the two
-    sides matched by a full outer join. A missing side gives an empty list.
+    Rows are first reduced to ``(key, value, copies)`` with partial aggregation,
+    so a hot key with many repeated values shuffles one row per distinct value,
+    not one per occurrence; the list is rebuilt from the runs.
     """
-    def side(df: DataFrame, value: str, out: str) -> DataFrame:
-        counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_kestrel_copies"))
-        runs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"),
-                                                    F.col("_kestrel_copies").alias("c"))))
-        return counted.groupBy(key).agg(
-            F.flatten(F.transform(runs, lambda r: F.array_repeat(r["v"], r["c"].cast("int")))).alias(out))
-
-    lg = side(left, left_value, left_out)
-    rg = side(right, right_value, right_out)
-    joined = lg.join(rg, key, "full_outer")
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_kestrel_copies"))
+    runs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"),
+                                                F.col("_kestrel_copies").alias("c"))))
+    return counted.groupBy(key).agg(
+        F.flatten(F.transform(runs, lambda r: F.array_repeat(r["v"], r["c"].cast("int")))).alias(out))
+
+
+def unique_key_lists(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """The one-element list of each row's value, for a side whose key is unique (no shuffle)."""
+    return df.select(key, F.array(F.col(value)).alias(out))
+
+
+def full_cogroup(left_lists: DataFrame, right_lists: DataFrame, key: str) -> DataFrame:
+    """Match per-key lists of two sides; a key missing on one side gets an empty list there."""
+    left_out = [c for c in left_lists.columns if c != key][0]
+    right_out = [c for c in right_lists.columns if c != key][0]
+    joined = left_lists.join(right_lists, key, "full_outer")
     return joined.select(
         key,
-        F.coalesce(F.col(left_out), F.array().cast(lg.schema[left_out].dataType)).alias(left_out),
-        F.coalesce(F.col(right_out), F.array().cast(rg.schema[right_out].dataType)).alias(right_out))
+        F.coalesce(F.col(left_out), F.array().cast(left_lists.schema[left_out].dataType)).alias(left_out),
+        F.coalesce(F.col(right_out), F.array().cast(right_lists.schema[right_out].dataType)).alias(right_out))
+
+
+def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
+                  left_out: str, right_out: str) -> DataFrame:
+    """One row per key found on either side, with each side's values as an ascending list.
+
+    Null values are kept as null elements; a missing side gives an empty list.
+    """
+    return full_cogroup(sorted_lists(left, key, left_value, left_out),
+                        sorted_lists(right, key, right_value, right_out), key)
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.payload import is_canonical_bigint, parse_int32
 from kestrel.operators.aggregate import sum_by
-from kestrel.operators.joins import attach_constant, bounded_broadcast, cogroup_lists
+from kestrel.operators.joins import (attach_constant, bounded_broadcast, full_cogroup, sorted_lists,
+                                    unique_key_lists)
 from kestrel.operators.layout import colocate
 from kestrel.operators.ordering import first_row, top_k
 from kestrel.operators.records import rejected_orders, valid_orders
@@ -112,11 +113,16 @@ def order_totals_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_people_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer id on either side: its valid amounts and its names, side by side."""
+    """For each customer id on either side: its valid amounts and its names, side by side.
+
+    Customer ids are unique, so the name side needs no grouping; the amount
+    side is grouped with repeated amounts pre-aggregated.
+    """
     v = _valid(spark, data_dir, "msg_key").where(is_canonical_bigint("msg_key"))
-    amounts = v.select(F.col("msg_key").cast("bigint").alias("id"), "amount")
-    names = read_table(spark, data_dir, "people").select("id", "name")
-    return cogroup_lists(amounts, names, "id", "amount", "name", "amounts", "names")
+    amounts = sorted_lists(v.select(F.col("msg_key").cast("bigint").alias("id"), "amount"),
+                           "id", "amount", "amounts")
+    names = unique_key_lists(read_table(spark, data_dir, "people"), "id", "name", "names")
+    return full_cogroup(amounts, names, "id")
 
 
 def order_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
