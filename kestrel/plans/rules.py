@@ -12,7 +12,7 @@ from kestrel.sources.tables import RECORD_KEY, read_table
 
 KEY_COLS = list(RECORD_KEY)
 # Rule tables up to this many rows become a map literal shipped with the plan.
-MAX_INLINE_RULES = 100_000
+MAX_INLINE_RULES = 10_000
 
 
 def score_messages(messages: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:

@@ -14,3 +14,19 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     df = (spark.read.option("recursiveFileLookup", str(recursive).lower())
           .option("lineSep", "\n").text(path))
     return df.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, byte_offset, line)`` for every line under ``path``.
+
+    Hadoop's line reader yields each line with the byte offset where it
+    starts, computed per split in parallel, so no file is read in one piece.
+    The records pass through Python once, as the offset-keyed reader exists
+    only for RDDs; use ``read_lines`` when offsets are not needed.
+    """
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text",
+        conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true"})
+    offsets = pairs.toDF(["byte_offset", "line"])
+    return offsets.select(F.lit(path).alias("file_name"), F.col("byte_offset").cast("bigint"), "line")

@@ -158,3 +158,30 @@ def test_compact_write_file_count(spark, scratch):
     assert spark.read.parquet(path).count() == 1000
     few = compact_write(spark.range(0, 10, 1, 2), os.path.join(scratch, "few"), 8)
     assert len([f for f in os.listdir(few) if f.startswith("part-")]) <= 2
+
+
+def test_group_rows_keeps_key_inside(spark):
+    from kestrel.operators.aggregate import group_rows
+    df = spark.createDataFrame([(1, "aa"), (2, "bb"), (1, "cc")], "k int, v string")
+    got = {r.k: sorted((x.k, x.v) for x in r.rows) for r in group_rows(df, "k").collect()}
+    assert got == {1: [(1, "aa"), (1, "cc")], 2: [(2, "bb")]}
+
+
+def test_integer_range_partitions(spark):
+    from kestrel.sources.collections import integer_range
+    df = integer_range(spark, 1, 20, 4)
+    got = {r.value: r.part for r in rows_per_partition_tagged(df)}
+    assert got == {v: (v - 1) // 5 for v in range(1, 21)}
+
+
+def rows_per_partition_tagged(df):
+    from kestrel.operators.layout import partition_index
+    return partition_index(df, "part").collect()
+
+
+def test_approx_distinct_bound(spark):
+    from kestrel.operators.aggregate import approx_distinct
+    df = spark.range(0, 200000).selectExpr("id % 150000 AS v")
+    est = df.agg(approx_distinct("v").alias("e")).first().e
+    assert abs(est - 150000) <= 0.02 * 150000
+    assert spark.range(0).agg(approx_distinct("id").alias("e")).first().e == 0

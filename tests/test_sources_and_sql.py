@@ -105,3 +105,18 @@ def test_materialise_cuts_source(spark, scratch):
     stored = materialise(spark.read.parquet(src), os.path.join(scratch, "copy"))
     spark.range(100, 103).write.mode("append").parquet(src)
     assert stored.count() == 5
+
+
+def test_offsets_of_text_lines(spark, scratch):
+    from kestrel.sources.text import read_lines_with_offsets
+    path = os.path.join(scratch, "t.txt")
+    # Made-up text with a decomposed accent and a carriage return.
+    text = "hello world\nété\r\n\nlast"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+    got = [(r.byte_offset, r.line) for r in read_lines_with_offsets(spark, path).orderBy("byte_offset").collect()]
+    expected, offset = [], 0
+    for line in text.split("\n"):
+        expected.append((offset, line.rstrip("\r")))
+        offset += len(line.encode("utf-8")) + 1
+    assert got == expected
