@@ -36,8 +36,10 @@ def stream_words_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 9-second window sliding by 3 seconds, by broker arrival time."""
     cp, out = _folders(spark, "stream_window_word_count")
-    jobs.run_to_end(jobs.window_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp))
-    return latest_rows(read_batches(spark, out), ["window_start", "word"]).select(*WINDOW_COLS)
+    jobs.run_to_end(jobs.pane_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp,
+                                          length_s=9, slide_s=3))
+    panes = latest_rows(read_batches(spark, out), ["pane_start", "word"])
+    return jobs.windows_from_panes(panes, 9, 3).select(*WINDOW_COLS)
 
 
 def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,10 @@ def stream_windowed_running_word_count(spark: SparkSession, data_dir: str) -> Da
 def event_time_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per 10-minute window sliding by 4 minutes, by production time; nothing dropped as late."""
     cp, out = _folders(spark, "event_time_word_windows")
-    jobs.run_to_end(jobs.window_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp,
-                                            time_col="event_ts", length="10 minutes", slide="4 minutes"))
-    return latest_rows(read_batches(spark, out), ["window_start", "word"]).select(*WINDOW_COLS)
+    jobs.run_to_end(jobs.pane_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp,
+                                          time_col="event_ts", length_s=600, slide_s=240))
+    panes = latest_rows(read_batches(spark, out), ["pane_start", "word"])
+    return jobs.windows_from_panes(panes, 600, 240).select(*WINDOW_COLS)
 
 
 def late_event_window_counts(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:

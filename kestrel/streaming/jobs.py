@@ -10,6 +10,7 @@ redeliveries arrive within that delay.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -53,25 +54,43 @@ def words_explode(messages: DataFrame, sink: str, checkpoint: str, trigger: dict
                   checkpoint, trigger)
 
 
-def window_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
-                       time_col: str = "kafka_ts", length: str = "9 seconds", slide: str = "3 seconds",
-                       watermark: str | None = None, trigger: dict | None = None,
-                       dedup_delay: str | None = None) -> StreamingQuery:
-    """Word counts in sliding windows of ``time_col``, updated each batch into a changelog.
+def pane_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
+                     time_col: str = "kafka_ts", length_s: int = 9, slide_s: int = 3,
+                     trigger: dict | None = None, dedup_delay: str | None = None) -> StreamingQuery:
+    """Word counts per pane of ``gcd(length_s, slide_s)`` seconds, updated each batch into a changelog.
 
-    Without ``watermark`` no record is late and window state is kept; with it,
-    windows older than the watermark are dropped from state.
+    Sliding windows of ``length_s`` every ``slide_s`` seconds are sums of whole
+    panes (``windows_from_panes``), so the state holds one count per pane and
+    word instead of one per window and word: ``length_s / gcd`` times fewer
+    keys, and as many fewer rows written per batch. No record is late: pane
+    state is kept for the life of the query.
     """
+    pane = math.gcd(length_s, slide_s)
     occ = word_stream(messages, dedup_delay, keep=[time_col]).where(F.col(time_col).isNotNull())
-    if watermark:
-        occ = occ.withWatermark(time_col, watermark)
-    counts = (occ.groupBy(F.window(time_col, length, slide).alias("w"), "word")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
+    counts = (occ.groupBy(F.window(time_col, f"{pane} seconds").start.alias("pane_start"), "word")
+              .agg(F.count(F.lit(1)).alias("n")))
     return _start(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)),
                   checkpoint, trigger)
 
 
+def windows_from_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
+    """Sliding-window counts ``(window_start, window_end, word, n)`` summed from pane counts.
+
+    Windows start at whole multiples of ``slide_s`` since the epoch; a pane
+    belongs to every window that contains it. Each pane row expands into at
+    most ``ceil(length_s / slide_s)`` window rows before a partial aggregation.
+    """
+    k_max = -(-length_s // slide_s)
+    sec = F.unix_seconds("pane_start")
+    first = F.floor(sec / slide_s) * slide_s
+    starts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(k_max - 1)), lambda k: first - k * slide_s),
+                      lambda st: st + length_s > sec)
+    expanded = panes.select(F.explode(starts).alias("start"), "word", "n")
+    return (expanded.groupBy("start", "word").agg(F.sum("n").alias("n"))
+            .select(F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + length_s).alias("window_end"), "word", "n"))
+
+
 def closed_window_word_counts(messages: DataFrame, sink: str, checkpoint: str, watermark: str,
                               time_col: str = "event_ts", length: str = "10 minutes",
                               slide: str = "4 minutes", trigger: dict | None = None,

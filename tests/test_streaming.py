@@ -138,15 +138,17 @@ def test_running_word_count_equals_batch(spark, scratch):
 def window_starts(ts, length, slide):
     e = int(ts.timestamp() * 1_000_000)
     first = (e // slide) * slide
-    return [s for s in range(first - length + slide, first + 1, slide) if s <= e < s + length]
+    candidates = [first - k * slide for k in range(-(-length // slide))]
+    return [s for s in candidates if s <= e < s + length]
 
 
 def test_window_counts_equal_brute_force(spark, scratch):
     src = word_source(scratch)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    jobs.run_to_end(jobs.window_word_counts(words_stream(spark, src), out, cp))
+    jobs.run_to_end(jobs.pane_word_counts(words_stream(spark, src), out, cp))
+    windows = jobs.windows_from_panes(latest_rows(read_batches(spark, out), ["pane_start", "word"]), 9, 3)
     got = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), r.word): r.n
-           for r in latest_rows(read_batches(spark, out), ["window_start", "word"]).collect()}
+           for r in windows.collect()}
     expected = Counter()
     for r, w in distinct_words():
         for s in window_starts(r["kafka_ts"], 9_000_000, 3_000_000):
@@ -155,6 +157,22 @@ def test_window_counts_equal_brute_force(spark, scratch):
     assert all(len(window_starts(r["kafka_ts"], 9_000_000, 3_000_000)) == 3 for r, _ in distinct_words())
 
 
+def test_panes_give_uneven_windows(spark, scratch):
+    # 10-minute windows every 4 minutes: a record lies in two or three windows.
+    files = [[word(0, "a", 60), word(1, "a b", 300)], [word(2, "b", 590), word(3, "a", 1000)]]
+    src = word_source(scratch, files)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    jobs.run_to_end(jobs.pane_word_counts(words_stream(spark, src), out, cp, length_s=600, slide_s=240))
+    windows = jobs.windows_from_panes(latest_rows(read_batches(spark, out), ["pane_start", "word"]), 600, 240)
+    got = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), r.word): r.n
+           for r in windows.collect()}
+    expected = Counter()
+    for r, w in distinct_words(files):
+        for s in window_starts(r["kafka_ts"], 600_000_000, 240_000_000):
+            expected[(s, w)] += 1
+    assert got == dict(expected)
+
+
 def test_windowed_running_count_triples(spark, scratch):
     src = word_source(scratch)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
