@@ -123,3 +123,18 @@ def partition_sink_export(spark: SparkSession, data_dir: str) -> DataFrame:
     store = parquet_file_store(local_path(f"{root}/store"))
     report = export_partitions(_log(spark, data_dir), store)
     return materialise(report, f"{root}/report")
+
+
+def hourly_requests_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per virtual host (as stored) and UTC hour: requests, distinct valid client addresses,
+    5xx responses and bytes sent, each request once.
+
+    Distinct clients per group are counted exactly with a distinct aggregate;
+    all other measures combine partially before the shuffle.
+    """
+    reqs = with_ip_number(_requests(spark, data_dir, "ts", "host", "client_ip", "status", "bytes_sent"))
+    return (reqs.groupBy("host", F.date_trunc("hour", "ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct("ip_num").alias("clients"),
+                 F.count(F.when(F.col("status").between(500, 599), True)).alias("errors"),
+                 F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("bigint").alias("bytes_sent")))

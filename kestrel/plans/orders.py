@@ -178,3 +178,14 @@ def earliest_order_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocate_by_key(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Order records hash-partitioned on ``msg_key`` into ``n`` partitions, with each row's partition."""
     return colocate(_orders(spark, data_dir), n, "msg_key", "part")
+
+
+def hourly_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker hour (UTC): valid quantity total, valid records and rejected records, each
+    record once; a batch recount to reconcile the streamed running total against."""
+    records = (_orders(spark, data_dir).select(*KEY_COLS, "value", "kafka_ts")
+               .dropDuplicates(KEY_COLS).withColumn("amount", parse_int32("value")))
+    return (records.groupBy(F.date_trunc("hour", "kafka_ts").alias("hour"))
+            .agg(F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0)).cast("bigint").alias("total"),
+                 F.count("amount").alias("n_valid"),
+                 F.count(F.when(F.col("amount").isNull(), True)).alias("n_rejected")))
