@@ -76,3 +76,15 @@ def compact_write(df: DataFrame, path: str, n: int, fmt: str = "parquet") -> str
     """
     df.coalesce(n).write.mode("errorifexists").option("maxRecordsPerFile", 0).format(fmt).save(path)
     return path
+
+
+def gather_partition_rows(df: DataFrame, value: str, part_col: str = "part", list_col: str = "rows") -> DataFrame:
+    """One row per non-empty partition with its values in partition order, as an array.
+
+    Each array holds a whole partition, so it is meant for small or already
+    reduced tables.
+    """
+    tagged = df.select(F.spark_partition_id().alias(part_col),
+                       F.monotonically_increasing_id().alias("_kestrel_order"), F.col(value).alias("_v"))
+    return tagged.groupBy(part_col).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_kestrel_order", "_v"))), lambda s: s["_v"]).alias(list_col))

@@ -28,9 +28,41 @@ KEY_COLS = list(RECORD_KEY)
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def local_distinct(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Keep the first row per key within each Arrow batch of each partition (stateless).
+
+    Streaming deduplication has no map-side combine: every copy of a record
+    is shuffled to the task owning its id. When one record is copied very
+    often, this step, run before it, cuts each batch's copies to one row, so
+    the shuffle carries at most one copy per batch and partition.
+    """
+    key_list = list(keys)
+
+    def first_per_key(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            if batch.num_rows < 2:
+                yield batch
+                continue
+            table = pa.Table.from_batches([batch])
+            indexed = table.append_column("_kestrel_row", pa.array(range(table.num_rows), pa.int64()))
+            first = indexed.group_by(key_list, use_threads=False).aggregate([("_kestrel_row", "min")])
+            yield from table.take(first["_kestrel_row_min"]).to_batches()
+
+    return df.mapInArrow(first_per_key, df.schema)
+
+
 def distinct_stream(messages: DataFrame, keys: Sequence[str] = RECORD_KEY,
-                    dedup_delay: str | None = None, time_col: str = "kafka_ts") -> DataFrame:
-    """Drop redelivered records of a stream, each id passing once across batches and restarts."""
+                    dedup_delay: str | None = None, time_col: str = "kafka_ts",
+                    local_dedup: bool = False) -> DataFrame:
+    """Drop redelivered records of a stream, each id passing once across batches and restarts.
+
+    With ``local_dedup`` copies are first reduced inside each input partition
+    (``local_distinct``), for topics where one record may be copied en masse.
+    """
+    if local_dedup:
+        messages = local_distinct(messages, keys)
     if dedup_delay:
         return messages.withWatermark(time_col, dedup_delay).dropDuplicatesWithinWatermark(list(keys))
     return messages.dropDuplicates(list(keys))

@@ -185,3 +185,21 @@ def test_approx_distinct_bound(spark):
     est = df.agg(approx_distinct("v").alias("e")).first().e
     assert abs(est - 150000) <= 0.02 * 150000
     assert spark.range(0).agg(approx_distinct("id").alias("e")).first().e == 0
+
+
+def test_gather_partition_rows(spark):
+    from kestrel.operators.layout import gather_partition_rows
+    df = spark.range(1, 4, 1, 1).toDF("v")
+    got = [(r.part, r.rows) for r in gather_partition_rows(df, "v").collect()]
+    assert got == [(0, [1, 2, 3])]
+    joined = gather_partition_rows(df, "v").select(F.array_join(F.transform("rows", lambda x: x.cast("string")), "").alias("j"))
+    assert joined.first().j == "123"
+
+
+def test_valid_order_reports_from_stored_copy(spark, scratch):
+    from kestrel.plans.orders import valid_order_reports
+    stored = spark.createDataFrame([("a", 1), ("a", 2), (None, 5)], "msg_key string, amount int")
+    reports = valid_order_reports(stored, os.path.join(scratch, "reports"))
+    assert {r.msg_key: (r.total, r.n) for r in reports["total_by_key"].collect()} == {"a": (3, 2), None: (5, 1)}
+    assert tuple(reports["grand_total"].first()) == (8, 3)
+    assert not stored.is_cached

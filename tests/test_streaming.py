@@ -248,3 +248,18 @@ def test_dedup_delay_mode(spark, scratch):
     jobs.run_to_end(jobs.distinct_records_stream(orders_stream(spark, src), out, os.path.join(scratch, "cp"),
                                                  dedup_delay="1 hour"))
     assert sorted(r.kafka_offset for r in spark.read.parquet(out).collect()) == [0, 1]
+
+
+def test_local_dedup_before_state(spark, scratch):
+    src = os.path.join(scratch, "in")
+    # Made-up redeliveries: one record copied many times, and a null key.
+    write_file(src, 0, [order(0, "1")] * 500 + [order(1, "2", key=None)] * 3, ORDER_TYPES)
+    write_file(src, 1, [order(0, "1")] * 200 + [order(2, " 4")], ORDER_TYPES)
+    stream = jobs.local_distinct(orders_stream(spark, src))
+    out = os.path.join(scratch, "out")
+    q = (jobs.distinct_stream(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "cp")).trigger(availableNow=True).start())
+    jobs.run_to_end(q)
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r.kafka_offset, r.msg_key, r.value) for r in rows) == [(0, "7", "1"), (1, None, "2"), (2, "7", " 4")]
+    assert {r.kafka_ts for r in rows} == {T0.replace(tzinfo=None)}
