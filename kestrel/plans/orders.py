@@ -134,11 +134,12 @@ def order_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_order_messages(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Distinct rows of the order table written as ``n`` partitions and read back.
 
-    Partitioning on the record id satisfies the all-column distinct, so the
-    rows shuffle once into the ``n`` output partitions.
+    The distinct combines copies in every task before its shuffle, so even a
+    record copied en masse crosses it once per task; the distinct rows are
+    then hash-partitioned on the record id into exactly ``n`` partitions.
     """
     orders = _orders(spark, data_dir)
-    out = orders.repartition(n, *KEY_COLS).distinct()
+    out = orders.distinct().repartition(n, *KEY_COLS)
     path = work_folder(spark, "distinct_order_messages")
     out.write.mode("errorifexists").parquet(path)
     return spark.read.schema(orders.schema).parquet(path)
