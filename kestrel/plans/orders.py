@@ -146,10 +146,14 @@ def distinct_order_messages(spark: SparkSession, data_dir: str, n: int = 4) -> D
 
 
 def materialise_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated distinct records stored durably; later queries read the stored copy."""
+    """Validated distinct records stored durably; the reports are served from the stored
+    copy (cached while they run, released after), and the stored copy is returned."""
     valid = _valid(spark, data_dir, "msg_key", "kafka_ts").select(
         *KEY_COLS, "msg_key", "amount", "kafka_ts")
-    return materialise(valid, work_folder(spark, "valid_orders"))
+    root = work_folder(spark, "valid_orders")
+    stored = materialise(valid, f"{root}/records")
+    valid_order_reports(stored, f"{root}/reports")
+    return stored
 
 
 def valid_order_reports(stored: DataFrame, folder: str) -> dict[str, DataFrame]:

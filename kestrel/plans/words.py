@@ -52,10 +52,14 @@ def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts over text and JSON Lines files alike, every line read as text."""
+    """Word counts over text and JSON Lines files alike, every line read as text,
+    written to an output table and read back."""
     lines = _lines(spark, data_dir).select("line").unionByName(
         read_table(spark, data_dir, "user_records").select("line"))
-    return count_words(lines)
+    counts = count_words(lines)
+    path = work_folder(spark, "directory_word_count")
+    counts.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
 
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -263,3 +263,26 @@ def test_local_dedup_before_state(spark, scratch):
     rows = spark.read.parquet(out).collect()
     assert sorted((r.kafka_offset, r.msg_key, r.value) for r in rows) == [(0, "7", "1"), (1, None, "2"), (2, "7", " 4")]
     assert {r.kafka_ts for r in rows} == {T0.replace(tzinfo=None)}
+
+
+def test_running_word_count_resumes_after_stop(spark, scratch):
+    src = os.path.join(scratch, "words")
+    for i, rows in enumerate(WORD_FILES[:2]):
+        write_file(src, i, rows, WORD_TYPES)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    jobs.run_to_end(jobs.running_word_counts(words_stream(spark, src), out, cp))
+    write_file(src, 2, WORD_FILES[2], WORD_TYPES)
+    jobs.run_to_end(jobs.running_word_counts(words_stream(spark, src), out, cp))
+    got = {r.word: r.n for r in latest_rows(read_batches(spark, out), ["word"]).collect()}
+    assert got == dict(Counter(w for _, w in distinct_words()))
+
+
+def test_archive_replayed_batch_adds_nothing(spark, scratch):
+    src = word_source(scratch)
+    archive, cp = os.path.join(scratch, "archive"), os.path.join(scratch, "cp")
+    jobs.run_to_end(jobs.batch_archive(words_stream(spark, src), archive, cp))
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(cp, "commits", name))
+    jobs.run_to_end(jobs.batch_archive(words_stream(spark, src), archive, cp))
+    offsets = [r.kafka_offset for r in read_batches(spark, archive).collect()]
+    assert sorted(offsets) == [0, 1, 2, 3, 4, 5, 6]
