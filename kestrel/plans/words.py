@@ -62,6 +62,14 @@ def directory_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(counts.schema).parquet(path)
 
 
+def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over multi-line documents: each text is cut into lines at ``\n``,
+    then each line into words as everywhere else."""
+    docs = read_table(spark, data_dir, "documents").select("text")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    return count_words(lines)
+
+
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per input file."""
     return word_count(_lines(spark, data_dir).select("file_name", "line"), "line", by=["file_name"])

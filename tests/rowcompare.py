@@ -37,7 +37,7 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=INPUT_TABLES):
+def duckdb_rows(data_dir: str, sql: str, tables=(*INPUT_TABLES, "documents")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
