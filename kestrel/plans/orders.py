@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.payload import is_canonical_bigint, parse_int32
+from kestrel.plans.access_log import utc_hour
 from kestrel.operators.aggregate import sum_by
 from kestrel.operators.joins import (attach_constant, bounded_broadcast, full_cogroup, sorted_lists,
                                     unique_key_lists)
@@ -190,7 +191,7 @@ def hourly_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     record once; a batch recount to reconcile the streamed running total against."""
     records = (_orders(spark, data_dir).select(*KEY_COLS, "value", "kafka_ts")
                .dropDuplicates(KEY_COLS).withColumn("amount", parse_int32("value")))
-    return (records.groupBy(F.date_trunc("hour", "kafka_ts").alias("hour"))
+    return (records.groupBy(utc_hour("kafka_ts").alias("hour"))
             .agg(F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0)).cast("bigint").alias("total"),
                  F.count("amount").alias("n_valid"),
                  F.count(F.when(F.col("amount").isNull(), True)).alias("n_rejected")))
