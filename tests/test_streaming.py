@@ -286,3 +286,14 @@ def test_archive_replayed_batch_adds_nothing(spark, scratch):
     jobs.run_to_end(jobs.batch_archive(words_stream(spark, src), archive, cp))
     offsets = [r.kafka_offset for r in read_batches(spark, archive).collect()]
     assert sorted(offsets) == [0, 1, 2, 3, 4, 5, 6]
+
+
+def test_kafka_records_decode_to_message_columns(spark):
+    from kestrel.streaming.sources import from_kafka
+    # Made-up records shaped like the Kafka source's rows.
+    records = spark.createDataFrame(
+        [(b"7", b" 12 ", "orders", 3, 42, T0, 0), (None, None, "orders", 3, 43, T0, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    got = from_kafka(records).collect()
+    assert from_kafka(records).columns == ["topic", "kafka_partition", "kafka_offset", "msg_key", "value", "kafka_ts"]
+    assert [(r.msg_key, r.value, r.kafka_offset) for r in got] == [("7", " 12 ", 42), (None, None, 43)]
