@@ -9,10 +9,11 @@ address that makes a tenth of all requests costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.ipv4 import ipv4_fold, ipv4_to_number, subnet24
+from kestrel.functions.time import utc_hour
 from kestrel.operators.aggregate import approx_distinct
 from kestrel.operators.layout import compact_write
 from kestrel.operators.ordering import top_k
@@ -27,11 +28,6 @@ from kestrel.sources.tables import read_table
 ADDRESS_SKETCH_LG_K = 16
 
 
-def utc_hour(ts: str) -> Column:
-    """The UTC hour a timestamp falls in, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
-
-
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.payload import is_canonical_bigint, parse_int32
-from kestrel.plans.access_log import utc_hour
+from kestrel.functions.time import utc_hour
 from kestrel.operators.aggregate import sum_by
 from kestrel.operators.joins import (attach_constant, bounded_broadcast, full_cogroup, sorted_lists,
                                     unique_key_lists)
