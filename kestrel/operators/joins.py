@@ -7,23 +7,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in measured bytes, that is shipped whole to every task.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Fixed widths used to measure rows; strings and binaries are measured exactly.
+_FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4,
+                "double": 8, "date": 4, "timestamp": 8, "timestamp_ntz": 8}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s values, measured by one aggregate over the table.
 
-    The row count is measured (a cheap scan of the small side), so a side that
-    grows past the bound falls back to a shuffle join, which adaptive execution
-    can still convert or split when skewed.
+    Strings and binaries count their actual byte length; other types their
+    fixed width (nested types their JSON text length).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    sizes = []
+    for field in df.schema.fields:
+        name = field.dataType.simpleString()
+        col = F.col(f"`{field.name}`")
+        if name in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif name in _FIXED_WIDTH:
+            sizes.append(F.lit(_FIXED_WIDTH[name]))
+        else:
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0)))
+    total = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+    return int(df.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0])
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is at most ``max_bytes``, else unchanged.
+
+    The size is measured (one scan of the small side), so a side that grows
+    past the bound falls back to a shuffle join, which adaptive execution can
+    still split when a key is skewed.
+    """
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def lookup_with_default(df: DataFrame, rules: DataFrame, left_key: str, rule_key: str,
                         value: str, default: int | Column = 0, out_col: str | None = None,
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Attach ``rules.value`` where ``df[left_key] == rules[rule_key]``, else ``default``.
 
     Rule keys must be unique. The rule table is broadcast behind a size check.
@@ -31,7 +54,7 @@ def lookup_with_default(df: DataFrame, rules: DataFrame, left_key: str, rule_key
     out = out_col or value
     dflt = default if isinstance(default, Column) else F.lit(default)
     r = bounded_broadcast(rules.select(F.col(rule_key).alias("_kestrel_rule_key"),
-                                       F.col(value).alias("_kestrel_rule_value")), max_rows)
+                                       F.col(value).alias("_kestrel_rule_value")), max_bytes)
     return (df.join(r, df[left_key] == r["_kestrel_rule_key"], "left")
             .withColumn(out, F.coalesce(F.col("_kestrel_rule_value"), dflt))
             .drop("_kestrel_rule_key", "_kestrel_rule_value"))
@@ -46,13 +69,13 @@ def attach_constant(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
-def cartesian(left: DataFrame, right: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def cartesian(left: DataFrame, right: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every pair of a left row and a right row; the output has ``|left| * |right|`` rows.
 
     The right side is broadcast when its measured size allows, so the left
     side is never shuffled; otherwise Spark's partitioned Cartesian product runs.
     """
-    return left.crossJoin(bounded_broadcast(right, max_broadcast_rows))
+    return left.crossJoin(bounded_broadcast(right, max_broadcast_bytes))
 
 
 def sorted_lists(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
@@ -96,7 +119,7 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
-               max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Inner equi-join; the right side is broadcast when its measured size allows."""
-    r = bounded_broadcast(right, max_broadcast_rows) if max_broadcast_rows else right
+    r = bounded_broadcast(right, max_broadcast_bytes) if max_broadcast_bytes else right
     return left.join(r, on, "inner")

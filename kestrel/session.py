@@ -8,13 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
+    # Adaptive execution: shuffle partitions are merged to the advisory size at
+    # run time, skewed join partitions are split, and a join side that turns
+    # out small after a shuffle is broadcast on its measured size.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stream state (seen record ids, running counts) can outgrow executor
+    # memory: keep it in RocksDB and commit changelogs instead of snapshots.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

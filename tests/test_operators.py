@@ -203,3 +203,15 @@ def test_valid_order_reports_from_stored_copy(spark, scratch):
     assert {r.msg_key: (r.total, r.n) for r in reports["total_by_key"].collect()} == {"a": (3, 2), None: (5, 1)}
     assert tuple(reports["grand_total"].first()) == (8, 3)
     assert not stored.is_cached
+
+
+def test_broadcast_only_below_measured_size(spark):
+    from kestrel.operators.joins import bounded_broadcast, measured_bytes
+    df = spark.createDataFrame([(1, "abcd"), (2, None)], "k bigint, s string")
+    assert measured_bytes(df) == 8 + 4 + 8 + 0
+    small = bounded_broadcast(df, 100)
+    big = bounded_broadcast(df, 10)
+    probe = spark.range(5).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in probe.join(small, "k")._jdf.queryExecution().executedPlan().toString() or \
+        "Broadcast" in probe.join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
