@@ -134,7 +134,7 @@ def hourly_requests_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     all other measures combine partially before the shuffle.
     """
     reqs = with_ip_number(_requests(spark, data_dir, "ts", "host", "client_ip", "status", "bytes_sent"))
-    return (reqs.groupBy("host", F.date_trunc("hour", "ts").alias("hour"))
+    return (reqs.groupBy("host", utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("ip_num").alias("clients"),
                  F.count(F.when(F.col("status").between(500, 599), True)).alias("errors"),

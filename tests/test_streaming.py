@@ -6,7 +6,6 @@ import os
 import sqlite3
 from collections import Counter
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
