@@ -120,3 +120,13 @@ def test_offsets_of_text_lines(spark, scratch):
         expected.append((offset, line.rstrip("\r")))
         offset += len(line.encode("utf-8")) + 1
     assert got == expected
+
+
+def test_split_user_lines_once(spark, scratch):
+    from kestrel.sources.json_lines import split_user_lines
+    # Made-up user lines, one of them broken and one blank.
+    lines = spark.createDataFrame([("f", 1, '{"name":"a","age":1}'), ("f", 2, "{bad"), ("f", 3, "  "),
+                                   ("g", 1, '{"age":null}')], "file_name string, line_no int, line string")
+    users, rejects = split_user_lines(lines, os.path.join(scratch, "users"))
+    assert {tuple(r) for r in users.collect()} == {(1, "a"), (None, None)}
+    assert [tuple(r) for r in rejects.collect()] == [("f", 2, "{bad")]
