@@ -90,11 +90,15 @@ def test_jdbc_insert_users(spark, scratch):
 
 
 def test_partition_export(spark, scratch):
-    df = spark.range(0, 1000, 1, 4).withColumn("s", F.col("id").cast("string"))
+    df = (spark.range(0, 1000, 1, 4).withColumn("s", F.col("id").cast("string"))
+          .withColumn("s", F.when(F.col("id") % 7 == 0, None).otherwise(F.col("s")))
+          .withColumn("ts", F.timestamp_seconds(F.col("id"))))
     store = os.path.join(scratch, "store")
     report = export_partitions(df, parquet_file_store(store)).collect()
     assert sorted(r.part for r in report) == [0, 1, 2, 3] and sum(r.rows for r in report) == 1000
-    assert spark.read.parquet(store).count() == 1000
+    back = spark.read.parquet(store)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+    assert sorted(back.collect()) == sorted(df.collect())
     again = export_partitions(df, parquet_file_store(store)).collect()
     assert sum(r.rows for r in again) == 1000 and spark.read.parquet(store).count() == 1000
 
