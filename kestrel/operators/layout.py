@@ -51,12 +51,11 @@ def contiguous_slices(df: DataFrame, order: Sequence[Column | str], n: int,
     The row with 0-based rank ``r`` of ``N`` goes to ``floor(r * n / N)``, so
     slices follow the order and differ in size by at most one.
     """
-    total = df.count()
-    ranked = global_positions(df, order, "_kestrel_pos")
+    ranked = global_positions(df, order, "_kestrel_pos", total_col="_kestrel_rows")
     return (ranked.withColumn(
         slice_col,
-        F.floor((F.col("_kestrel_pos") - 1) * F.lit(n) / F.lit(max(total, 1))).cast("int"))
-        .drop("_kestrel_pos"))
+        F.floor((F.col("_kestrel_pos") - 1) * F.lit(n) / F.col("_kestrel_rows")).cast("int"))
+        .drop("_kestrel_pos", "_kestrel_rows"))
 
 
 def gather(df: DataFrame, group: str, value: str, list_col: str, joined_col: str | None = None) -> DataFrame:

@@ -44,24 +44,39 @@ def _ranged(df: DataFrame, keys: list[Column], n_ranges: int | None) -> DataFram
 
 
 def global_positions(df: DataFrame, order: Sequence[Column | str], out_col: str = "pos",
-                     n_ranges: int | None = None) -> DataFrame:
+                     total_col: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``.
 
     ``order`` must break all ties (end it with a unique key) for the positions
     to be repeatable. Positions run from 1 to the row count without gaps.
+
+    The rows are sorted once (a range exchange, then a sort inside each
+    partition) and each row is tagged in the same stage with its partition
+    and its index inside it. That result is checkpointed, so the per-partition
+    counts and the final pass see the same partitions; the counts become
+    offsets in a table of one row per partition, which is broadcast. With
+    ``total_col`` the row count is added as well.
     """
+    checkpoint_root(df.sparkSession)
     keys = _cols(order)
-    ranged = _ranged(df, keys, n_ranges)
-    counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_TOTAL))
+    tagged = (df.orderBy(*keys)
+              .withColumn(_RANGE, F.spark_partition_id())
+              .withColumn(_LOCAL, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = tagged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_TOTAL))
+    everything = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = counts.select(
         _RANGE,
         F.coalesce(F.sum(_TOTAL).over(Window.orderBy(_RANGE).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET))
-    local = ranged.withColumn(_LOCAL, F.row_number().over(
-        Window.partitionBy(_RANGE).orderBy(*keys)))
-    return (local.join(offsets, _RANGE)
-            .withColumn(out_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint"))
-            .drop(_RANGE, _LOCAL, _OFFSET))
+            Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET),
+        F.sum(_TOTAL).over(everything).alias("_kestrel_all_rows"))
+    # The index inside a partition is the low 33 bits of the monotonic id.
+    local = F.col(_LOCAL) - F.shiftleft(F.col(_RANGE).cast("bigint"), 33)
+    out = (tagged.join(F.broadcast(offsets), _RANGE)
+           .withColumn(out_col, (F.col(_OFFSET) + local + 1).cast("bigint")))
+    if total_col:
+        out = out.withColumn(total_col, F.col("_kestrel_all_rows").cast("bigint"))
+    return out.drop(_RANGE, _LOCAL, _OFFSET, "_kestrel_all_rows")
 
 
 def running_sum(df: DataFrame, value: Column | str, order: Sequence[Column | str],
@@ -71,7 +86,9 @@ def running_sum(df: DataFrame, value: Column | str, order: Sequence[Column | str
 
     A group may be far larger than one task holds (one file of a third of all
     lines): ranges are cut over ``(partition_by, order)``, so a large group
-    spans several ranges and each range is summed in its own task.
+    spans several ranges and each range is summed in its own task. Only the
+    first group of a range can have rows in earlier ranges, so the carried
+    offsets form a table of at most one row per range, which is broadcast.
     With ``inclusive=False`` each row gets the sum of the rows before it.
     """
     val = F.col(value) if isinstance(value, str) else value
@@ -80,14 +97,18 @@ def running_sum(df: DataFrame, value: Column | str, order: Sequence[Column | str
     ranged = _ranged(df.withColumn(_TOTAL, val), keys, n_ranges)
     totals = ranged.groupBy(_RANGE, *groups).agg(F.sum(_TOTAL).alias("_kestrel_range_total"))
     before = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        _RANGE, *groups,
-        F.coalesce(F.sum("_kestrel_range_total").over(before), F.lit(0)).alias(_OFFSET))
+    carried = (totals.select(_RANGE, *[F.col(g).alias(f"_kestrel_g{i}") for i, g in enumerate(groups)],
+                             F.sum("_kestrel_range_total").over(before).alias(_OFFSET))
+               .where(F.col(_OFFSET).isNotNull()))
     frame = (Window.partitionBy(_RANGE, *groups).orderBy(*_cols(order))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
     local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_TOTAL).over(frame), F.lit(0)))
-    return (local.join(offsets, [_RANGE, *groups])
-            .withColumn(out_col, F.col(_OFFSET) + F.col(_LOCAL))
+    cond = local[_RANGE] == carried[_RANGE]
+    for i, g in enumerate(groups):
+        cond = cond & local[g].eqNullSafe(carried[f"_kestrel_g{i}"])
+    joined = local.join(F.broadcast(carried), cond, "left")
+    return (joined.withColumn(out_col, F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col(_LOCAL))
+            .drop(carried[_RANGE]).drop(*[f"_kestrel_g{i}" for i in range(len(groups))])
             .drop(_RANGE, _LOCAL, _OFFSET, _TOTAL))
 
 

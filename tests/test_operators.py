@@ -23,7 +23,7 @@ def test_global_positions_match_a_sort(spark):
     df = spark.createDataFrame(rows, "id long, age int").repartition(5)
     for ascending in (True, False):
         age = F.col("age").asc_nulls_last() if ascending else F.col("age").desc_nulls_last()
-        got = {r.id: r.pos for r in global_positions(df, [age, "id"], n_ranges=7).collect()}
+        got = {r.id: r.pos for r in global_positions(df, [age, "id"]).collect()}
         key = (lambda r: (r[1] is None, r[1] if ascending else -(r[1] or 0), r[0]))
         expected = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=key))}
         assert got == expected
@@ -34,13 +34,14 @@ def test_running_sum_per_group_spans_ranges(spark):
     # One group holds most rows, so it is cut across several ranges.
     rows = [("big" if rnd.random() < 0.8 else f"f{rnd.randint(0, 5)}", i, rnd.randint(0, 9)) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, n int, v long")
-    got = {(r.g, r.n): r.running for r in running_sum(df, "v", ["n"], ["g"], "running",
-                                                          inclusive=False, n_ranges=6).collect()}
-    expected, acc = {}, {}
-    for g, n, v in sorted(rows, key=lambda r: (r[0], r[1])):
-        expected[(g, n)] = acc.get(g, 0)
-        acc[g] = acc.get(g, 0) + v
-    assert got == expected
+    for inclusive in (False, True):
+        got = {(r.g, r.n): r.running for r in running_sum(df, "v", ["n"], ["g"], "running",
+                                                              inclusive=inclusive, n_ranges=6).collect()}
+        expected, acc = {}, {}
+        for g, n, v in sorted(rows, key=lambda r: (r[0], r[1])):
+            acc[g] = acc.get(g, 0) + v
+            expected[(g, n)] = acc[g] if inclusive else acc[g] - v
+        assert got == expected
 
 
 def test_top_k_and_first_row(spark):
