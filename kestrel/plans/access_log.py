@@ -18,7 +18,7 @@ from kestrel.operators.aggregate import approx_distinct
 from kestrel.operators.layout import compact_write
 from kestrel.operators.ordering import top_k
 from kestrel.operators.records import distinct_records
-from kestrel.session import local_path, work_folder
+from kestrel.session import work_folder
 from kestrel.sources.partition_sink import export_partitions, parquet_file_store
 from kestrel.sources.store import materialise
 from kestrel.sources.tables import read_table
@@ -121,7 +121,7 @@ def partition_sink_export(spark: SparkSession, data_dir: str) -> DataFrame:
     The report is written out (which runs the export) and read back.
     """
     root = work_folder(spark, "access_log_export")
-    store = parquet_file_store(local_path(f"{root}/store"))
+    store = parquet_file_store(f"{root}/store")
     report = export_partitions(_log(spark, data_dir), store)
     return materialise(report, f"{root}/report")
 

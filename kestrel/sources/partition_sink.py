@@ -52,22 +52,30 @@ def export_partitions(df: DataFrame, connect: Callable[[int, pa.Schema], Any]) -
 def parquet_file_store(folder: str) -> Callable[[int, pa.Schema], Any]:
     """A store writing partition ``p`` to ``folder/part-<p>.parquet`` on a shared filesystem.
 
-    Each connection writes a private temporary file and renames it into place
-    on commit, so readers never see half a partition and a retry replaces the
-    file of its own partition.
+    ``folder`` is a path or a URI that ``pyarrow.fs`` resolves (``hdfs://``,
+    ``s3://``, ``file://``). Each connection writes a private temporary file
+    and moves it into place on commit, so readers never see half a partition
+    and a retry replaces the file of its own partition only.
     """
     def connect(part: int, schema: pa.Schema):
-        import os
         import uuid
 
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
+        if folder.startswith("file:"):
+            fs, root = pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+        elif "://" in folder:
+            fs, root = pafs.FileSystem.from_uri(folder)
+        else:
+            fs, root = pafs.LocalFileSystem(), folder
+
         class Connection:
             def __init__(self):
-                os.makedirs(folder, exist_ok=True)
-                self.final = os.path.join(folder, f"part-{part:05d}.parquet")
-                self.tmp = os.path.join(folder, f".part-{part:05d}-{uuid.uuid4().hex}.tmp")
-                self.writer = pq.ParquetWriter(self.tmp, schema)
+                fs.create_dir(root, recursive=True)
+                self.final = f"{root}/part-{part:05d}.parquet"
+                self.tmp = f"{root}/.part-{part:05d}-{uuid.uuid4().hex}.tmp"
+                self.writer = pq.ParquetWriter(self.tmp, schema, filesystem=fs)
                 self.done = False
 
             def write(self, batch: pa.RecordBatch) -> None:
@@ -75,13 +83,13 @@ def parquet_file_store(folder: str) -> Callable[[int, pa.Schema], Any]:
 
             def commit(self) -> None:
                 self.writer.close()
-                os.replace(self.tmp, self.final)
+                fs.move(self.tmp, self.final)
                 self.done = True
 
             def close(self) -> None:
                 if not self.done:
                     self.writer.close()
-                    os.remove(self.tmp)
+                    fs.delete_file(self.tmp)
 
         return Connection()
 

@@ -99,6 +99,8 @@ def test_partition_export(spark, scratch):
     back = spark.read.parquet(store)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
     assert sorted(back.collect()) == sorted(df.collect())
+    uri = export_partitions(df, parquet_file_store("file:" + os.path.join(scratch, "store2"))).collect()
+    assert sum(r.rows for r in uri) == 1000 and spark.read.parquet(os.path.join(scratch, "store2")).count() == 1000
     again = export_partitions(df, parquet_file_store(store)).collect()
     assert sum(r.rows for r in again) == 1000 and spark.read.parquet(store).count() == 1000
 
