@@ -190,7 +190,7 @@ def hourly_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker hour (UTC): valid quantity total, valid records and rejected records, each
     record once; a batch recount to reconcile the streamed running total against."""
     records = (_orders(spark, data_dir).select(*KEY_COLS, "value", "kafka_ts")
-               .dropDuplicates(KEY_COLS).withColumn("amount", parse_int32("value")))
+               .distinct().withColumn("amount", parse_int32("value")))
     return (records.groupBy(utc_hour("kafka_ts").alias("hour"))
             .agg(F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0)).cast("bigint").alias("total"),
                  F.count("amount").alias("n_valid"),
