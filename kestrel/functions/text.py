@@ -19,7 +19,7 @@ def words(text: Column | str, drop_empty: bool = True) -> Column:
 
     Empty tokens (from doubled, leading or trailing spaces) are dropped by
     default. With ``drop_empty=False`` the tokens follow the JVM ``String.split``
-    rule used by the original RDD job: inner and leading empty tokens are kept,
+    rule, for matching outputs of JVM jobs: inner and leading empty tokens are kept,
     trailing ones dropped, ``''`` gives ``['']`` and an all-space string gives
     ``[]``. A null text gives an empty array.
     """

@@ -217,7 +217,7 @@ def test_blocklist_reread_every_batch(spark, scratch):
 
 
 def test_late_records_dropped_and_windows_released(spark, scratch):
-    # Late rows are judged against the watermark of the previous batch, so the
+    # Late rows are compared with the watermark of the previous batch, so the
     # late record comes two batches after the first.
     files = [[word(0, "x", 3600 * 5)], [word(1, "w", 3600 * 5 + 30)],
              [word(2, "y", 3600 * 5 + 60, event_delay=3 * 3600)], [word(3, "z", 3600 * 9)]]
