@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import words
-from kestrel.operators.joins import cartesian
+from kestrel.operators.joins import bounded_broadcast, cartesian
 from kestrel.operators.records import distinct_records
 from kestrel.sources.tables import RECORD_KEY, read_table
 
@@ -57,3 +57,23 @@ def rule_blocklist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "weight_rules").select("rule_key", "weight")
     blocked = read_table(spark, data_dir, "blocklist").select("blocked_word", "listed_at")
     return cartesian(rules, blocked)
+
+
+def blocked_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per blocklist word: how many word occurrences of distinct messages it blocks, and in how
+    many records, counting an occurrence when the word was listed at or before its broker time.
+
+    Repeated entries of a word act once: the earliest listing decides. The
+    listing table is reduced to one row per word and broadcast behind a size
+    check; the counts combine partially before the shuffle.
+    """
+    messages = distinct_records(read_table(spark, data_dir, "word_messages")
+                                .select(*KEY_COLS, "value", "kafka_ts"))
+    occ = messages.select(*KEY_COLS, "kafka_ts", F.explode(words("value")).alias("word"))
+    listed = (read_table(spark, data_dir, "blocklist").groupBy("blocked_word")
+              .agg(F.min("listed_at").alias("first_listed")))
+    hits = occ.join(bounded_broadcast(listed), (occ["word"] == listed["blocked_word"])
+                    & (listed["first_listed"] <= occ["kafka_ts"]))
+    per_record = hits.groupBy("blocked_word", *KEY_COLS).agg(F.count(F.lit(1)).alias("n"))
+    return per_record.groupBy("blocked_word").agg(
+        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("records"))
