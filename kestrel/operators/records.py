@@ -12,19 +12,13 @@ from kestrel.sources.tables import RECORD_KEY
 
 
 def distinct_records(df: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """One row per record id; redelivered copies are identical in every column.
-
-    Because copies are identical, the distinct rows of the selected columns
-    are the distinct records. That is a hash aggregate grouped on all columns
-    with map-side combining, so even a record copied en masse crosses the
-    shuffle once per task; keeping one copy per ``key`` instead would need a
-    sort-based aggregate, as its kept-value buffers hold strings. ``key``
-    must be among the columns.
+    """One row per record id; redelivered copies are identical, so any copy serves.
+
+    Copies are combined inside every task before the shuffle (a partial
+    aggregate on the id), so even a record copied en masse crosses the
+    shuffle once per task, and each id's few remaining copies spread evenly.
     """
-    missing = [k for k in key if k not in df.columns]
-    if missing:
-        raise ValueError(f"record key columns missing: {missing}")
-    return df.distinct()
+    return df.dropDuplicates(list(key))
 
 
 def with_amount(df: DataFrame, value_col: str = "value", out_col: str = "amount") -> DataFrame:

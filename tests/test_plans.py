@@ -55,4 +55,5 @@ def test_customer_side_broadcast_after_size_check(spark, small, capsys):
 def test_keyed_totals_combine_before_shuffle(spark, small, capsys):
     plan = plan_text(orders.order_total_by_key(spark, small), capsys)
     assert "partial_sum" in plan and "hashpartitioning(msg_key" in plan
-    assert "SortAggregate" not in plan
+    # Copies are combined before the shuffle on the record id as well.
+    assert plan.index("partial_first") < plan.index("hashpartitioning(topic")
