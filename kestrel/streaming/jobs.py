@@ -217,8 +217,8 @@ def order_total(orders: DataFrame, store: CounterStore, stream_id: str, rejects:
                 dedup_delay: str | None = None) -> StreamingQuery:
     """Add each batch's valid quantities to stored counter row ``counter_id``, exactly once.
 
-    Per batch: invalid records go to the ``rejects`` folder (replacing that
-    batch's earlier attempt), Spark sums the valid amounts in 64 bits, and the
+    Per batch: invalid records go to the ``rejects`` folder (once per batch
+    id), Spark sums the valid amounts in 64 bits, and the
     store applies the sum and records the batch id in one transaction,
     skipping a batch id it has already applied. A missing counter row or a
     failed write stops the query with the error.
