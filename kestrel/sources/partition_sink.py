@@ -8,6 +8,7 @@ the export is idempotent per partition.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -54,12 +55,14 @@ def parquet_file_store(folder: str) -> Callable[[int, pa.Schema], Any]:
 
     ``folder`` is a path or a URI that ``pyarrow.fs`` resolves (``hdfs://``,
     ``s3://``, ``file://``). Each connection writes a private temporary file
-    and moves it into place on commit, so readers never see half a partition
-    and a retry replaces the file of its own partition only.
+    and moves it into place on commit, so readers never see half a partition.
+    File names carry an id of this export, so a retried task replaces only the
+    file its own partition wrote in this export, and files already in the
+    folder are never touched.
     """
-    def connect(part: int, schema: pa.Schema):
-        import uuid
+    run_id = uuid.uuid4().hex[:12]
 
+    def connect(part: int, schema: pa.Schema):
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
@@ -73,8 +76,8 @@ def parquet_file_store(folder: str) -> Callable[[int, pa.Schema], Any]:
         class Connection:
             def __init__(self):
                 fs.create_dir(root, recursive=True)
-                self.final = f"{root}/part-{part:05d}.parquet"
-                self.tmp = f"{root}/.part-{part:05d}-{uuid.uuid4().hex}.tmp"
+                self.final = f"{root}/part-{part:05d}-{run_id}.parquet"
+                self.tmp = f"{root}/.part-{part:05d}-{run_id}-{uuid.uuid4().hex}.tmp"
                 self.writer = pq.ParquetWriter(self.tmp, schema, filesystem=fs)
                 self.done = False
 

@@ -102,7 +102,7 @@ def test_partition_export(spark, scratch):
     uri = export_partitions(df, parquet_file_store("file:" + os.path.join(scratch, "store2"))).collect()
     assert sum(r.rows for r in uri) == 1000 and spark.read.parquet(os.path.join(scratch, "store2")).count() == 1000
     again = export_partitions(df, parquet_file_store(store)).collect()
-    assert sum(r.rows for r in again) == 1000 and spark.read.parquet(store).count() == 1000
+    assert sum(r.rows for r in again) == 1000 and spark.read.parquet(store).count() == 2000
 
 
 def test_materialise_cuts_source(spark, scratch):
