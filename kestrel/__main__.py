@@ -14,6 +14,7 @@ from kestrel.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job in a new session."""
     parser = argparse.ArgumentParser(prog="kestrel")
     sub = parser.add_subparsers(dest="command", required=True)
     wc = sub.add_parser("word-count", help="count the words of every file under a folder")

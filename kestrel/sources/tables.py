@@ -37,6 +37,7 @@ RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
