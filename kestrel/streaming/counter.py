@@ -72,12 +72,14 @@ class CounterStore:
                 raise
 
     def rows(self) -> list[tuple[int, int]]:
+        """The counter table ``(id, num)`` in id order."""
         with closing(self.connect()) as conn:
             cur = conn.cursor()
             cur.execute(f"SELECT id, num FROM {self.counter_table} ORDER BY id")
             return [(int(a), int(b)) for a, b in cur.fetchall()]
 
     def applied_batches(self, stream_id: str) -> list[int]:
+        """Batch ids already applied for ``stream_id``, ascending."""
         with closing(self.connect()) as conn:
             cur = conn.cursor()
             cur.execute(f"SELECT batch_id FROM {self.ledger_table} WHERE stream_id = {self.p} ORDER BY batch_id",
