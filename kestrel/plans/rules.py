@@ -77,3 +77,19 @@ def blocked_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     per_record = hits.groupBy("blocked_word", *KEY_COLS).agg(F.count(F.lit(1)).alias("n"))
     return per_record.groupBy("blocked_word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("records"))
+
+
+def device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending device (message key as stored, null its own group): distinct records,
+    word occurrences, and first and last broker time.
+
+    All measures combine partially before the shuffle on the key, so the
+    device that sends a large share of the records adds one row per task.
+    """
+    records = distinct_records(read_table(spark, data_dir, "word_messages")
+                               .select(*KEY_COLS, "msg_key", "value", "kafka_ts"))
+    return records.groupBy("msg_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.size(words("value"))).cast("bigint").alias("words"),
+        F.min("kafka_ts").alias("first_seen"),
+        F.max("kafka_ts").alias("last_seen"))
