@@ -19,7 +19,8 @@ JVM_ONLY = [
     (orders, "orders_people_cogroup"), (orders, "double_order_amounts"),
     (words, "word_count_per_file"), (words, "top_words"), (words, "file_text_concat"),
     (words, "approx_vocabulary_size"), (users, "users_name_prefix_sql"), (users, "names_only_in_json"),
-    (rules, "message_rule_scores"), (tables, "table_row_counts"),
+    (rules, "message_rule_scores"), (rules, "blocked_word_hits"), (rules, "device_activity"),
+    (tables, "table_row_counts"), (access_log, "hourly_requests_by_host"), (orders, "hourly_order_totals"),
 ]
 
 
