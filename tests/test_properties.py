@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.functions.ipv4 import ipv4_fold, ipv4_to_number
 from kestrel.functions.payload import parse_int32
