@@ -24,6 +24,7 @@ def test_words_jvm_split_rule(spark):
     assert got == [["a", "", "b"], ["", "a"], [""], [], ["a", "b"]]
 
 
+# Made-up addresses, many deliberately malformed, for the test.
 STRICT = {
     "127.0.0.1": 2130706433, "255.255.255.255": 4294967295, "010.001.002.003": 167838211,
     "0.0.0.0": 0, "1.2.3": None, "1.2.3.256": None, "1.2.3.4.5": None, "1.2.3.4.": None,
@@ -37,6 +38,7 @@ def test_ipv4_strict(spark):
     assert {r.v: r.n for r in df.collect()} == STRICT
 
 
+# Made-up addresses for the plain fold, malformed ones included.
 FOLD = {
     "127.0.0.1": 2130706433, "1.2.3": 66051, "1.2.3.256": 16909056, "1.2.3.4.5": 4328719365,
     "1.2.3.4.": 16909060, "a.b": None, " 1.2.3.4": None, "": None, None: None, "1..2": None,
@@ -64,6 +66,7 @@ def test_subnet(spark):
     assert [r[0] for r in df.select(subnet24("n")).collect()] == [2130706432, 4294967040]
 
 
+# Made-up order payloads, many deliberately corrupted, for the test.
 PAYLOADS = {
     "12": 12, " 12 ": 12, "12\n": 12, "+4": 4, "-3": -3, "007": 7, "2147483647": 2147483647,
     "-2147483648": -2147483648, "2147483648": None, "x": None, "": None, "1.5": None,

@@ -10,6 +10,8 @@ from kestrel.functions.ipv4 import ipv4_fold, ipv4_to_number
 from kestrel.functions.payload import parse_int32
 from kestrel.operators.aggregate import word_count
 
+# Pieces of made-up text (digits, dots, signs, odd white space, full-width and accented letters)
+# that the generated test inputs are built from.
 ALPHABET = ["0", "1", "2", "5", "9", ".", ".", " ", "+", "-", "a", "\t", "\n", "\r", " ", "２", "25", "255",
             "256", "010", "x", "é", "é", ",", "", "\x00"]
 
