@@ -178,7 +178,9 @@ def blocklist_filter(messages: DataFrame, load_blocklist: Callable[[], DataFrame
     occ = word_stream(messages, dedup_delay, keep=["kafka_ts"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        blocked = bounded_broadcast(load_blocklist().select("blocked_word", "listed_at"))
+        # A word is blocked from its earliest listing on, so one row per word suffices.
+        blocked = bounded_broadcast(load_blocklist().groupBy("blocked_word")
+                                    .agg(F.min("listed_at").alias("listed_at")))
         kept = batch.join(blocked, (batch["word"] == blocked["blocked_word"])
                           & (blocked["listed_at"] <= batch["kafka_ts"]), "left_anti")
         write_batch(kept.select(*KEY_COLS, "pos", "word"), batch_id, sink)
