@@ -296,3 +296,23 @@ def test_kafka_records_decode_to_message_columns(spark):
     got = from_kafka(records).collect()
     assert from_kafka(records).columns == ["topic", "kafka_partition", "kafka_offset", "msg_key", "value", "kafka_ts"]
     assert [(r.msg_key, r.value, r.kafka_offset) for r in got] == [("7", " 12 ", 42), (None, None, 43)]
+
+
+@pytest.mark.parametrize("seed", [3, 8])
+def test_running_counts_equal_batch_for_any_cut(spark, scratch, seed):
+    import random
+
+    rnd = random.Random(seed)
+    vocab = ["a", "b", "Pe", "pe,", "\\u00e9", "x\\ty", ""]
+    # Made-up records, some redelivered, cut into a random number of files.
+    records = [word(i, " ".join(rnd.choice(vocab) for _ in range(rnd.randint(0, 6))), i * 0.7,
+                    partition=rnd.randint(0, 2)) for i in range(60)]
+    records += [dict(r) for r in rnd.sample(records, 10)]
+    rnd.shuffle(records)
+    cuts = sorted(rnd.sample(range(1, len(records)), rnd.randint(0, 3)))
+    files = [records[a:b] for a, b in zip([0, *cuts], [*cuts, len(records)])]
+    src = word_source(scratch, files)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    jobs.run_to_end(jobs.running_word_counts(words_stream(spark, src), out, cp))
+    got = {r.word: r.n for r in latest_rows(read_batches(spark, out), ["word"]).collect()}
+    assert got == dict(Counter(w for _, w in distinct_words(files)))
