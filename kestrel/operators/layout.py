@@ -71,7 +71,10 @@ def compact_write(df: DataFrame, path: str, n: int, fmt: str = "parquet") -> str
     """Write ``df`` as at most ``n`` files, merging partitions without a shuffle.
 
     ``coalesce`` never adds partitions, so no more files are written than the
-    input had partitions. Returns the path written.
+    input had partitions. A pure compaction then reads and writes the data
+    once, with no shuffle; the price is that the ``n`` writing tasks also do
+    the reading, so when heavy work precedes the write, materialise that work
+    first (or repartition) to keep it parallel. Returns the path written.
     """
     df.coalesce(n).write.mode("errorifexists").option("maxRecordsPerFile", 0).format(fmt).save(path)
     return path
