@@ -59,10 +59,13 @@ class CounterStore:
                 if cur.fetchone() is not None:
                     conn.rollback()
                     return False
+                # Existence is checked by a read: some drivers count an update that
+                # leaves the value unchanged (a batch summing to 0) as no affected row.
+                cur.execute(f"SELECT 1 FROM {self.counter_table} WHERE id = {p}", (counter_id,))
+                if cur.fetchone() is None:
+                    raise MissingCounterRow(f"counter row {counter_id} not found")
                 cur.execute(f"UPDATE {self.counter_table} SET num = num + {p} WHERE id = {p}",
                             (delta, counter_id))
-                if cur.rowcount != 1:
-                    raise MissingCounterRow(f"counter row {counter_id} not found")
                 cur.execute(f"INSERT INTO {self.ledger_table} (stream_id, batch_id, delta) VALUES ({p}, {p}, {p})",
                             (stream_id, batch_id, delta))
                 conn.commit()

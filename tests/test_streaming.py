@@ -316,3 +316,9 @@ def test_running_counts_equal_batch_for_any_cut(spark, scratch, seed):
     jobs.run_to_end(jobs.running_word_counts(words_stream(spark, src), out, cp))
     got = {r.word: r.n for r in latest_rows(read_batches(spark, out), ["word"]).collect()}
     assert got == dict(Counter(w for _, w in distinct_words(files)))
+
+
+def test_counter_store_zero_delta_batch(scratch):
+    store = sqlite_store(scratch)
+    assert store.apply("s", 0, 0, 3) is True
+    assert store.rows() == [(3, 0)] and store.applied_batches("s") == [0]
