@@ -55,7 +55,8 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], out_col: str
     and its index inside it. That result is checkpointed, so the per-partition
     counts and the final pass see the same partitions; the counts become
     offsets in a table of one row per partition, which is broadcast. With
-    ``total_col`` the row count is added as well.
+    ``total_col`` the row count is added as well. The index inside a
+    partition has 33 bits, which is checked.
     """
     checkpoint_root(df.sparkSession)
     keys = _cols(order)
@@ -64,6 +65,10 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], out_col: str
               .withColumn(_LOCAL, F.monotonically_increasing_id())
               .checkpoint(eager=True))
     counts = tagged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_TOTAL))
+    largest = counts.agg(F.max(_TOTAL)).first()[0] or 0
+    if largest >= 1 << 33:
+        raise ValueError(f"a sorted partition holds {largest} rows, more than the 2^33 the row index allows; "
+                         "raise spark.sql.shuffle.partitions")
     everything = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = counts.select(
         _RANGE,
