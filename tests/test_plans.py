@@ -58,3 +58,9 @@ def test_keyed_totals_combine_before_shuffle(spark, small, capsys):
     assert "partial_sum" in plan and "hashpartitioning(msg_key" in plan
     # Copies are combined before the shuffle on the record id as well.
     assert plan.index("partial_first") < plan.index("hashpartitioning(topic")
+
+
+def test_positions_join_offsets_by_broadcast(spark, small, capsys):
+    plan = plan_text(people.people_by_age_order(spark, small), capsys)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "rangepartitioning" not in plan.lower()
