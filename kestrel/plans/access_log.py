@@ -130,12 +130,17 @@ def hourly_requests_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per virtual host (as stored) and UTC hour: requests, distinct valid client addresses,
     5xx responses and bytes sent, each request once.
 
-    Distinct clients per group are counted exactly with a distinct aggregate;
-    all other measures combine partially before the shuffle.
+    Two partial aggregates instead of a distinct count: first per host, hour
+    and address (the busiest address collapses to one row per task), then per
+    host and hour, where each non-null address row is one distinct client.
     """
     reqs = with_ip_number(_requests(spark, data_dir, "ts", "host", "client_ip", "status", "bytes_sent"))
-    return (reqs.groupBy("host", utc_hour("ts").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_distinct("ip_num").alias("clients"),
-                 F.count(F.when(F.col("status").between(500, 599), True)).alias("errors"),
+    per_address = (reqs.groupBy("host", utc_hour("ts").alias("hour"), "ip_num")
+                   .agg(F.count(F.lit(1)).alias("requests"),
+                        F.count(F.when(F.col("status").between(500, 599), True)).alias("errors"),
+                        F.sum("bytes_sent").alias("bytes_sent")))
+    return (per_address.groupBy("host", "hour")
+            .agg(F.sum("requests").cast("bigint").alias("requests"),
+                 F.count("ip_num").alias("clients"),
+                 F.sum("errors").cast("bigint").alias("errors"),
                  F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("bigint").alias("bytes_sent")))
