@@ -175,8 +175,8 @@ def _hash_order_survivors(outlines: DataFrame, percent: int, share: int) -> Data
     shared = tokens.groupBy("token").agg(
         (F.count(F.lit(1)) > F.count("set_id")).alias("told"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi")
     ).where("told or lo < hi").select("token")
-    met = (tokens.where("set_id is not null").join(shared, "token", "left_semi")
-           .groupBy("set_id").agg(F.count(F.lit(1)).alias("hits")))
+    # No filter here: both uses of the tokens then read one exchange. Rows without a set match no owner below.
+    met = tokens.join(shared, "token", "left_semi").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
     own = owners.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.count(F.lit(1)).alias("rows"),
                                        F.sum("hits").alias("local"), F.min("id").alias("id"))
     least = F.floor(_sql_needed(F.col("n"), percent) / share) + 1
@@ -194,7 +194,8 @@ def _second_order_survivors(sets: DataFrame, percent: int, share: int) -> DataFr
     shared = durable(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token"))
     met = tokens.join(shared, "token", "left_semi").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
     least = F.floor(_sql_needed(n, percent) / share) + 1
-    return sets.join(met, "set_id").where(F.col("hits") >= least).select("set_id", "tokens")
+    enough = (sets.select("set_id", least.alias("least")).join(met, "set_id").where("hits >= least").select("set_id"))
+    return sets.join(bounded_broadcast(durable(enough)), "set_id", "left_semi")
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -203,8 +204,9 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ``lone`` is the number of the set's tokens that no other set holds. They
     come first in this order; a set with more of them than it may miss is out.
     """
-    tokens = sets.select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    common = durable(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"))
+    tokens = (sets.select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+              .repartition("token"))
+    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     ranked = F.sort_array(F.collect_list(F.struct("sets", "token")))
     held = tokens.join(common, "token").groupBy("set_id", "n").agg(ranked.alias("ranked"))
     lone = F.col("n") - F.size("ranked")
@@ -288,7 +290,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     wanted = bounded_broadcast(survivors.select(F.col("id").alias("wanted")).distinct())
     again = texts.join(wanted, texts.id.eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    sets = _full_sets(again, width).join(survivors.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    sets = (_full_sets(again, width).join(bounded_broadcast(survivors.select("set_id")), "set_id", "left_semi")
+            .dropDuplicates(["set_id"]))
     left = durable(_second_order_survivors(durable(sets), percent, share=5))
     found = _linked_sets(left, percent)
 

@@ -11,14 +11,32 @@ from kestrel.llm.mixing import document_sizes, mix_sources
 from kestrel.llm.near_copies import near_copy_groups
 from kestrel.llm.packing import default_tokenizer, pack_pieces, token_pieces
 from kestrel.llm.quality import quality_score, train_quality_model
+from kestrel.llm.repeats import remove_repeats
+from kestrel.llm.token_counts import count_tokens, default_pieces
+from kestrel.llm.url_filters import judge_urls
 from kestrel.sources.tables import read_table
 
 
+# Addresses decided by rule, whatever the classifier says: (host/path, verdict).
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
 def _held_out() -> F.Column:
     """A fixed quarter of all documents, whose labels no model sees."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of words and of vocabulary tokens."""
+    return count_tokens(read_table(spark, data_dir, "documents"), default_pieces())
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the verdict on its address, by rule or else by the classifier."""
+    rules = spark.createDataFrame(list(URL_RULES), "rule string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts, the id that stays and the hash of its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -51,3 +69,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every tokenised document with its place in a training sequence."""
     return pack_pieces(token_pieces(read_table(spark, data_dir, "documents"), default_tokenizer()))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with what is left of it without passages that repeat anywhere."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, edge: edge - total)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), (F.size("spans") / 2).cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
