@@ -169,14 +169,13 @@ def _hash_order_survivors(outlines: DataFrame, percent: int, share: int) -> Data
     both prefixes guarantee is at least the depth of that smaller size.
     """
     owners = outlines.where("owner")
+    # Tokens known to be shared carry set 0. With the same filters on both uses and an inner join, Spark moves the
+    # tokens once and reads them twice.
     tokens = (owners.select(F.explode("single").alias("token"), "set_id")
-              .unionByName(owners.select(F.explode("told").alias("token"), F.lit(None).cast("bigint").alias("set_id")))
-              .repartition("token"))
-    shared = tokens.groupBy("token").agg(
-        (F.count(F.lit(1)) > F.count("set_id")).alias("told"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi")
-    ).where("told or lo < hi").select("token")
-    # No filter here: both uses of the tokens then read one exchange. Rows without a set match no owner below.
-    met = tokens.join(shared, "token", "left_semi").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
+              .unionByName(owners.select(F.explode("told").alias("token"), F.lit(0).cast("bigint").alias("set_id")))
+              .where("token is not null and set_id is not null").repartition("token"))
+    shared = tokens.groupBy("token").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi or lo = 0")
+    met = tokens.join(shared, "token").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
     own = owners.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.count(F.lit(1)).alias("rows"),
                                        F.sum("hits").alias("local"), F.min("id").alias("id"))
     least = F.floor(_sql_needed(F.col("n"), percent) / share) + 1
@@ -199,10 +198,11 @@ def _second_order_survivors(sets: DataFrame, percent: int, share: int) -> DataFr
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(token, set_id, n, lone)``: prefix tokens in order of rarity that other sets hold too.
+    """``(token, set_id, n, lone, place)``: prefix tokens in order of rarity that other sets hold too.
 
     ``lone`` is the number of the set's tokens that no other set holds. They
     come first in this order; a set with more of them than it may miss is out.
+    ``place`` counts the set's tokens before this one.
     """
     tokens = (sets.select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
               .repartition("token"))
@@ -212,12 +212,13 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     lone = F.col("n") - F.size("ranked")
     left = (F.col("n") - _sql_needed(F.col("n"), percent) + 1 - lone).cast("int")
     return (held.withColumns({"lone": lone, "left": left}).where("left > 0")
-            .select("set_id", "n", "lone", F.explode(F.slice("ranked", F.lit(1), F.col("left"))["token"]).alias("token")))
+            .select("set_id", "n", "lone", F.posexplode(F.slice("ranked", F.lit(1), F.col("left"))["token"]).alias("at", "token"))
+            .withColumn("place", F.col("lone") + F.col("at")).drop("at"))
 
 
-def _may_link(n_a: Column, lone_a: Column, n_b: Column, lone_b: Column, percent: int) -> Column:
-    """Whether two sets can reach the threshold, given the tokens that only one of them can hold."""
-    most = F.least(n_a - lone_a, n_b - lone_b)
+def _may_link(n_a: Column, missed_a: Column, n_b: Column, missed_b: Column, percent: int) -> Column:
+    """Whether two sets can reach the threshold when that many tokens of each are not in the other."""
+    most = F.least(n_a - missed_a, n_b - missed_b)
     return most * (100 + percent) >= (n_a + n_b) * percent
 
 
@@ -225,10 +226,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set ids that link.
 
     The stored tokens stand in hash order, so their prefixes are compared
-    before the whole sets.
+    before the whole sets. Only sets that occur in pairs are moved.
     """
-    left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b"))
+    left = (sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a"))
+            .join(bounded_broadcast(pairs), "a"))
+    right = (sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b"))
+             .join(bounded_broadcast(durable(pairs.select("b").distinct())), "b", "left_semi"))
 
     def prefix(tokens: Column) -> Column:
         n = F.size(tokens)
@@ -236,7 +239,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     a, b = F.col("tokens_a"), F.col("tokens_b")
     common = F.size(F.array_intersect(a, b))
-    return (pairs.join(left, "a").join(right, "b")
+    return (left.join(right, "b")
             .where(F.arrays_overlap(prefix(a), prefix(b)))
             .where(common * 100 >= (F.size(a) + F.size(b) - common) * percent)
             .select("a", "b"))
@@ -250,23 +253,24 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     hubs = durable(postings.groupBy("token").agg(typical.alias("_hub")).select("token", "_hub.*"))
     to_hub = (postings.join(hubs, "token").where("set_id <> hub")
               .where(_may_link(F.col("n"), F.col("lone"), F.col("hub_n"), F.col("hub_lone"), percent))
-              .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+              .select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct())
     tried = durable(to_hub)
     links = durable(_verified(tried, sets, percent))
     found = connected_components(links)
 
     group = F.coalesce("component", "set_id")
     member = durable(postings.join(found, postings.set_id == found.node, "left")
-                     .select("token", "set_id", "n", "lone", group.alias("group")))
+                     .select("token", "set_id", "n", "place", group.alias("group")))
     hub_group = (hubs.join(found, hubs.hub == found.node, "left")
                  .select("token", F.coalesce("component", "hub").alias("hub_group")))
     # Only rows outside the group of their token's hub can join groups, so that group is never paired with itself.
     others = durable(member.join(hub_group, "token").where("group <> hub_group").drop("hub_group"))
+    # At the first token that two sets have in common, all tokens before it are missing in the other set.
     x, y = others.alias("x"), member.alias("y")
     across = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
-                     & _may_link(F.col("x.n"), F.col("x.lone"), F.col("y.n"), F.col("y.lone"), percent))
+                     & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent))
               .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-              .distinct().join(tried, ["a", "b"], "left_anti"))
+              .distinct().join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = durable(_verified(durable(across), sets, percent))
     return found if more.isEmpty() else connected_components(links.union(more))
 
