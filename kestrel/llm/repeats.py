@@ -11,9 +11,10 @@ smaller than their successor directly, the rest by scans over the buckets of
 first bytes. Neighbours in the sorted order with a common prefix of ``size``
 bytes are the repeated strings.
 
-A passage that many documents share has an anchor with as many different
-surroundings. Such anchors are cut into narrower ones, over and over if need be,
-so that the parts inside the passage become equal as a whole.
+A passage that many documents share has as many different surroundings. The
+strings under such an anchor are cut into narrower ranges, over and over if need
+be, so that those inside the passage become equal as a whole and those beyond it
+have nothing in common any more.
 """
 
 from __future__ import annotations
@@ -49,10 +50,10 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def anchors(data: bytes, size: int = SIZE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place and gram hash of each anchor, and the first and the number of the string starts assigned to it."""
+def anchors(data: bytes, size: int = SIZE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each anchor, and the first and the number of the string starts assigned to it."""
     if len(data) < size:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 3
     grams = _gram_hashes(np.frombuffer(data, np.uint8))
     ranked = (grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
     span, n = size - GRAM + 1, len(data) - size + 1
@@ -63,7 +64,7 @@ def anchors(data: bytes, size: int = SIZE) -> tuple[np.ndarray, np.ndarray, np.n
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     place = (np.minimum(behind[:n], ahead[span - 1:span - 1 + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
-    return place[first], grams[place[first]].view(np.int64), first, np.diff(np.append(first, n))
+    return place[first], first, np.diff(np.append(first, n))
 
 
 def sorted_suffixes(text: np.ndarray, wanted: np.ndarray, raw: bytes, size: int) -> np.ndarray:
@@ -147,38 +148,34 @@ def _hashed(data: bytes, seed: int) -> int:
     return xxhash.xxh3_64_intdigest(data, seed) - (1 << 63)
 
 
-def _stretches(texts: DataFrame, size: int) -> DataFrame:
-    """One row for every anchor of ``texts (text_id, n_bytes, text)``, with a hash of all that its strings cover."""
+def _cut(data: bytes, place: int, first: int, starts: int, size: int, width: int) -> Iterator[tuple]:
+    """The strings assigned to one anchor, cut where their distance to it is a multiple of ``width``.
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            rows = []
-            for text_id, n_bytes, text in zip(*[c.to_pylist() for c in part.columns], strict=True):
-                data = text.encode("utf-8", "surrogatepass")
-                for place, gram, first, starts in zip(*[x.tolist() for x in anchors(data, size)], strict=True):
-                    content = _hashed(data[first:first + starts - 1 + size], place - first)
-                    rows.append((text_id, n_bytes, place, first, starts, gram, content))
-            yield _stretch_batch(rows)
-
-    return texts.mapInArrow(batches, _STRETCH)
+    All strings of a cut have a core of bytes in common. Its hash is the anchor
+    of the cut: strings that differ there need not be compared.
+    """
+    nearest, farthest = place - first - starts + 1, place - first
+    for k in range(nearest // width, farthest // width + 1):
+        begin, end = place - min(farthest, k * width + width - 1), place - max(nearest, k * width)
+        core = data[place - k * width:place - k * width - width + 1 + size]
+        yield (place, begin, end - begin + 1, _hashed(core, k), _hashed(data[begin:end + size], place - begin))
 
 
-def _cut_stretches(texts: DataFrame, size: int, width: int) -> DataFrame:
-    """The stretches listed in ``texts``, cut where the distance to the anchor is a multiple of ``width``."""
+def _stretches(texts: DataFrame, size: int, width: int) -> DataFrame:
+    """One row for every cut of every anchor: all of ``texts (text_id, n_bytes, text)``, or those in their ``listed``."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             rows = []
-            for text_id, n_bytes, text, listed in zip(*[c.to_pylist() for c in part.columns], strict=True):
+            listed = part.column("listed").to_pylist() if "listed" in part.schema.names else [None] * part.num_rows
+            for text_id, n_bytes, text, chosen in zip(*[part.column(c).to_pylist() for c in ("text_id", "n_bytes", "text")],
+                                                      listed, strict=True):
                 data = text.encode("utf-8", "surrogatepass")
-                for s in listed:
-                    nearest, farthest = s["place"] - s["first"] - s["starts"] + 1, s["place"] - s["first"]
-                    for k in range(nearest // width, farthest // width + 1):
-                        first = s["place"] - min(farthest, k * width + width - 1)
-                        starts = s["place"] - max(nearest, k * width) - first + 1
-                        anchor = _hashed(f"{s['anchor']} {width} {k}".encode(), 0)
-                        content = _hashed(data[first:first + starts - 1 + size], s["place"] - first)
-                        rows.append((text_id, n_bytes, s["place"], first, starts, anchor, content))
+                if chosen is None:
+                    spots = zip(*[x.tolist() for x in anchors(data, size)], strict=True)
+                else:
+                    spots = [(s["place"], s["first"], s["starts"]) for s in chosen]
+                rows += [(text_id, n_bytes, *cut) for spot in spots for cut in _cut(data, *spot, size, width)]
             yield _stretch_batch(rows)
 
     return texts.mapInArrow(batches, _STRETCH)
@@ -229,7 +226,8 @@ def repeated_spans(texts: DataFrame, size: int = SIZE) -> DataFrame:
     repeated strings have no row.
     """
     found = []
-    stretches, width = durable(_stretches(texts, size)), size
+    width = -(-(size - GRAM + 1) // 2)
+    stretches = durable(_stretches(texts, size, width))
     while True:
         place = F.struct("text_id", "n_bytes", "place", "first", "starts")
         contents = durable(stretches.groupBy("anchor", "content")
@@ -246,7 +244,7 @@ def repeated_spans(texts: DataFrame, size: int = SIZE) -> DataFrame:
         if crowded.isEmpty():
             break
         width = -(-width // _CUTS)
-        stretches = durable(_cut_stretches(_with_text(texts, crowded), size, width).dropDuplicates(
+        stretches = durable(_stretches(_with_text(texts, crowded), size, width).dropDuplicates(
             ["text_id", "n_bytes", "first", "anchor"]))
     spans = found[0]
     for more in found[1:]:
