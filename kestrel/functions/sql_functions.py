@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def register_add_name(spark: SparkSession, name: str = "addName") -> None:
@@ -21,22 +17,12 @@ def register_add_name(spark: SparkSession, name: str = "addName") -> None:
 
 
 def register_avg_age(spark: SparkSession, name: str = "avgAge") -> None:
-    """Register ``avgAge(bigint)``: the exact mean of the non-null values, as double.
+    """Register ``avgAge(x)``: the mean of the non-null values, as double.
 
-    Python aggregate functions are not merged from partial buffers, so every
-    value of a group travels to one task. For large tables use
-    ``kestrel.operators.aggregate.exact_mean``, which does the same arithmetic
-    from per-partition (sum, count) partials.
+    It is Spark's own ``avg`` under another name, so partial sums and counts
+    merge before the shuffle. Spark has no public way to name an aggregate
+    again; this uses the function registry of a classic session.
     """
-    @F.pandas_udf(T.DoubleType())
-    def avg_age(ages: pd.Series) -> float:
-        values = ages.dropna().to_numpy(dtype=np.int64)
-        if values.size == 0:
-            return None
-        # Sum the high and low 32-bit halves separately: neither overflows
-        # int64, and the exact total is rebuilt as a Python integer.
-        high = int((values >> 32).sum())
-        low = int((values & 0xFFFFFFFF).sum())
-        return float(((high << 32) + low) / values.size)
-
-    spark.udf.register(name, avg_age)
+    registry = spark._jsparkSession.sessionState().functionRegistry()
+    avg = spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier("avg")
+    registry.createOrReplaceTempFunction(name, registry.lookupFunctionBuilder(avg).get(), "built-in")

@@ -27,7 +27,7 @@ def words(text: Column | str, drop_empty: bool = True) -> Column:
     if drop_empty:
         return F.coalesce(F.filter(F.split(t, WORD_SEPARATOR), lambda w: w != ""),
                           F.array().cast("array<string>"))
-    trimmed = F.regexp_replace(t, " +$", "")
+    trimmed = F.regexp_replace(t, r" +\z", "")
     return (F.when(t.isNull(), F.array().cast("array<string>"))
             .when(t == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))

@@ -62,7 +62,7 @@ def exact_mean(df: DataFrame, value: str) -> DataFrame:
     total = F.sum(F.col(value).cast("decimal(38,0)"))
     n = F.count(F.col(value))
     return df.agg(
-        F.when(n > 0, (total / n).cast("double")).alias("avg_age"),
+        F.when(n > 0, total.cast("double") / n).alias("avg_age"),
         n.alias("n"))
 
 

@@ -131,8 +131,3 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank_col: str =
 def first_row(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The first row in ``order``; no row for an empty input."""
     return df.orderBy(*_cols(order)).limit(1)
-
-
-def sort_total(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Total sort by range partitioning; the result is ordered across partitions."""
-    return df.orderBy(*_cols(order))

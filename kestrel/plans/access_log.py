@@ -81,16 +81,16 @@ def addresses_by_subnet(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_counts_by_subnet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per /24 network: requests, distinct client addresses and 5xx responses.
 
-    A /24 holds at most 256 addresses, so the distinct clients are gathered as
-    a set bounded by 256 per network in each partial aggregate, which avoids
-    the extra shuffle of a distinct count.
+    Requests are counted per address first, so a network then has at most 256
+    rows and each of them is one distinct client.
     """
     reqs = with_ip_number(_requests(spark, data_dir, "client_ip", "status"))
-    return (reqs.where(F.col("ip_num").isNotNull())
-            .groupBy(subnet24("ip_num").alias("subnet"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.size(F.collect_set("ip_num")).cast("bigint").alias("clients"),
-                 F.count(F.when(F.col("status").between(500, 599), True)).alias("errors")))
+    per_address = (reqs.where(F.col("ip_num").isNotNull()).groupBy("ip_num")
+                   .agg(F.count(F.lit(1)).alias("requests"),
+                        F.count(F.when(F.col("status").between(500, 599), True)).alias("errors")))
+    return (per_address.groupBy(subnet24("ip_num").alias("subnet"))
+            .agg(F.sum("requests").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients"),
+                 F.sum("errors").cast("bigint").alias("errors")))
 
 
 def top_addresses_by_bytes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

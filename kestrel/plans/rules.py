@@ -11,30 +11,17 @@ from kestrel.operators.records import distinct_records
 from kestrel.sources.tables import RECORD_KEY, read_table
 
 KEY_COLS = list(RECORD_KEY)
-# Rule tables up to this many rows become a map literal shipped with the plan.
-MAX_INLINE_RULES = 10_000
 
 
-def score_messages(messages: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
+def score_messages(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per distinct record: the sum of its words' rule weights (0 without a rule) and its word count.
 
-    A rule table of checked size is turned into a map, so scoring is a narrow
-    per-row expression with no shuffle beyond the deduplication. A larger rule
-    table is joined to the exploded words instead.
+    The words are joined to the rules, which are broadcast behind a size check.
     """
     records = distinct_records(messages.select(*KEY_COLS, "msg_key", "value"))
-    with_words = records.withColumn("_words", words("value"))
-    if rules.count() <= max_inline_rules:
-        pairs = rules.select("rule_key", "weight").collect()
-        weights = F.create_map(*[x for r in pairs for x in (F.lit(r.rule_key), F.lit(r.weight))]) \
-            if pairs else F.create_map().cast("map<string,int>")
-        score = F.aggregate("_words", F.lit(0).cast("bigint"),
-                            lambda acc, w: acc + F.coalesce(F.try_element_at(weights, w), F.lit(0)).cast("bigint"))
-        return with_words.select(*KEY_COLS, "msg_key", score.alias("score"),
-                                 F.size("_words").cast("int").alias("n_words"))
-    occ = with_words.select(*KEY_COLS, "msg_key", F.explode_outer("_words").alias("word"))
-    scored = occ.join(rules.select(F.col("rule_key").alias("word"), "weight"), "word", "left")
-    return scored.groupBy(*KEY_COLS, "msg_key").agg(
+    occ = records.select(*KEY_COLS, "msg_key", F.explode_outer(words("value")).alias("word"))
+    weights = bounded_broadcast(rules.select(F.col("rule_key").alias("word"), "weight"))
+    return occ.join(weights, "word", "left").groupBy(*KEY_COLS, "msg_key").agg(
         F.coalesce(F.sum(F.col("weight").cast("bigint")), F.lit(0)).cast("bigint").alias("score"),
         F.count("word").cast("int").alias("n_words"))
 

@@ -2,6 +2,8 @@
 all of it is processed, and the final result is read from the sink.
 
 Each run uses a fresh checkpoint and sink below the session's checkpoint root.
+``max_files`` bounds the files that one micro-batch reads; without it a run is
+a single batch.
 """
 
 from __future__ import annotations
@@ -26,81 +28,86 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
     return os.path.join(root, "checkpoint"), os.path.join(root, "output")
 
 
-def stream_words_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_words_explode(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """One row per word occurrence of each distinct word message, paired with 1."""
     cp, out = _folders(spark, "stream_words_explode")
-    jobs.run_to_end(jobs.words_explode(table_stream(spark, data_dir, "word_messages"), out, cp))
+    jobs.run_to_end(jobs.words_explode(table_stream(spark, data_dir, "word_messages", max_files), out, cp))
     return spark.read.parquet(out).select(*jobs.KEY_COLS, "pos", "word", "one")
 
 
-def stream_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_word_count(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Word counts per 9-second window sliding by 3 seconds, by broker arrival time."""
     cp, out = _folders(spark, "stream_window_word_count")
-    jobs.run_to_end(jobs.pane_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp,
+    jobs.run_to_end(jobs.pane_word_counts(table_stream(spark, data_dir, "word_messages", max_files), out, cp,
                                           length_s=9, slide_s=3))
     panes = latest_rows(read_batches(spark, out), ["pane_start", "word"])
     return jobs.windows_from_panes(panes, 9, 3).select(*WINDOW_COLS)
 
 
-def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_word_count(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running count of every word over the whole stream."""
     cp, out = _folders(spark, "stream_running_word_count")
-    jobs.run_to_end(jobs.running_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp))
+    jobs.run_to_end(jobs.running_word_counts(table_stream(spark, data_dir, "word_messages", max_files), out, cp))
     return latest_rows(read_batches(spark, out), ["word"]).select("word", "n")
 
 
-def stream_windowed_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windowed_running_word_count(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running word counts fed by 9-second windows sliding by 3 seconds (three counts per occurrence)."""
     cp, out = _folders(spark, "stream_windowed_running_word_count")
-    jobs.run_to_end(jobs.windowed_running_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp))
+    jobs.run_to_end(jobs.windowed_running_word_counts(table_stream(spark, data_dir, "word_messages", max_files), out, cp))
     return latest_rows(read_batches(spark, out), ["word"]).select("word", "n")
 
 
-def event_time_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_word_windows(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Word counts per 10-minute window sliding by 4 minutes, by production time; nothing dropped as late."""
     cp, out = _folders(spark, "event_time_word_windows")
-    jobs.run_to_end(jobs.pane_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp,
+    jobs.run_to_end(jobs.pane_word_counts(table_stream(spark, data_dir, "word_messages", max_files), out, cp,
                                           time_col="event_ts", length_s=600, slide_s=240))
     panes = latest_rows(read_batches(spark, out), ["pane_start", "word"])
     return jobs.windows_from_panes(panes, 600, 240).select(*WINDOW_COLS)
 
 
-def late_event_window_counts(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Closed event-time windows (10 minutes, sliding by 4) with records later than ``lateness`` dropped."""
-    cp, out = _folders(spark, "late_event_window_counts")
-    jobs.run_to_end(jobs.closed_window_word_counts(table_stream(spark, data_dir, "word_messages"), out, cp,
+def closed_windows(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Closed event-time windows (10 minutes, sliding by 4) of a stream, records later than ``lateness`` dropped.
+
+    Lateness shows only over several micro-batches: the newest time of one
+    batch decides what is late in the next.
+    """
+    spark = messages.sparkSession
+    cp, out = _folders(spark, "closed_windows")
+    jobs.run_to_end(jobs.closed_window_word_counts(messages, out, cp,
                                                    watermark=lateness))
     return spark.read.parquet(out).select(*WINDOW_COLS)
 
 
-def stream_blocklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blocklist_filter(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Word occurrences not blocked at their record's time, the blocklist re-read every batch."""
     cp, out = _folders(spark, "stream_blocklist_filter")
 
     def load_blocklist() -> DataFrame:
         return read_table(spark, data_dir, "blocklist")
 
-    jobs.run_to_end(jobs.blocklist_filter(table_stream(spark, data_dir, "word_messages"), load_blocklist, out, cp))
+    jobs.run_to_end(jobs.blocklist_filter(table_stream(spark, data_dir, "word_messages", max_files), load_blocklist, out, cp))
     return read_batches(spark, out, "topic string, kafka_partition int, kafka_offset bigint, pos int, word string") \
         .select(*jobs.KEY_COLS, "pos", "word")
 
 
-def stream_word_batch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_batch_archive(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The archive of distinct word records written batch by batch."""
     cp, out = _folders(spark, "stream_word_batch_archive")
-    jobs.run_to_end(jobs.batch_archive(table_stream(spark, data_dir, "word_messages"), out, cp))
+    jobs.run_to_end(jobs.batch_archive(table_stream(spark, data_dir, "word_messages", max_files), out, cp))
     return read_batches(spark, out, SCHEMAS["word_messages"]).drop("batch_id")
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_dedup(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Each distinct order record once, whatever the redeliveries."""
     cp, out = _folders(spark, "stream_order_dedup")
-    jobs.run_to_end(jobs.distinct_records_stream(table_stream(spark, data_dir, "order_messages"), out, cp))
+    jobs.run_to_end(jobs.distinct_records_stream(table_stream(spark, data_dir, "order_messages", max_files), out, cp))
     return spark.read.parquet(out)
 
 
-def stream_order_total_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_total_by_key(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running total and count of valid quantities per message key."""
     cp, out = _folders(spark, "stream_order_total_by_key")
-    jobs.run_to_end(jobs.order_totals_by_key(table_stream(spark, data_dir, "order_messages"), out, cp))
+    jobs.run_to_end(jobs.order_totals_by_key(table_stream(spark, data_dir, "order_messages", max_files), out, cp))
     return latest_rows(read_batches(spark, out), ["msg_key"]).select("msg_key", "total", "n")

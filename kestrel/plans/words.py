@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import code_points, utf8_length
+from kestrel.functions.text import code_points
 from kestrel.operators.aggregate import approx_distinct, word_count, word_occurrences
 from kestrel.operators.layout import rebalance
-from kestrel.operators.ordering import global_positions, running_sum, top_k
+from kestrel.operators.ordering import global_positions, top_k
 from kestrel.session import work_folder
 from kestrel.sources.tables import read_table
-from kestrel.sources.text import read_lines
+from kestrel.sources.text import read_lines, with_byte_offsets
 
 # Sketch size of the vocabulary estimate: 2^16 registers, a relative standard
 # error near 0.4%, so the 2% error bound lies five errors out.
 VOCABULARY_SKETCH_LG_K = 16
+# Lines summed together when byte offsets are computed.
+OFFSET_BLOCK_LINES = 10_000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +98,9 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_byte_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line keyed by its byte offset in its file (lines end in one newline byte).
-
-    The offsets are a running sum per file, computed over ranges of
-    ``(file, line_no)`` so that one very large file is split across tasks.
-    """
-    lines = _lines(spark, data_dir).withColumn("_bytes", (utf8_length("line") + 1).cast("bigint"))
-    out = running_sum(lines, "_bytes", ["line_no"], ["file_name"], "byte_offset", inclusive=False)
-    return out.select("file_name", "line_no", F.col("byte_offset").cast("bigint"), "line")
+    """Each line keyed by its byte offset in its file (lines end in one newline byte)."""
+    out = with_byte_offsets(_lines(spark, data_dir), F.floor(F.col("line_no") / OFFSET_BLOCK_LINES), "line_no")
+    return out.select("file_name", "line_no", "byte_offset", "line")
 
 
 def file_text_concat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ class MissingCounterRow(RuntimeError):
     """The counter row to update does not exist."""
 
 
+class ReusedStreamId(RuntimeError):
+    """The stream id has batches of another checkpoint, whose ids would hide new ones."""
+
+
 class CounterStore:
     """Counter table and batch ledger behind a DB-API connection factory.
 
@@ -39,21 +43,30 @@ class CounterStore:
             cur = conn.cursor()
             cur.execute(f"CREATE TABLE {self.counter_table} (id BIGINT PRIMARY KEY, num BIGINT NOT NULL)")
             cur.execute(f"CREATE TABLE {self.ledger_table} (stream_id VARCHAR(200) NOT NULL, "
-                        "batch_id BIGINT NOT NULL, delta BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id))")
+                        "batch_id BIGINT NOT NULL, delta BIGINT NOT NULL, checkpoint_id VARCHAR(64), PRIMARY KEY (stream_id, batch_id))")
             cur.executemany(f"INSERT INTO {self.counter_table} (id, num) VALUES ({self.p}, {self.p})", rows)
             conn.commit()
 
-    def apply(self, stream_id: str, batch_id: int, delta: int, counter_id: int) -> bool:
+    def apply(self, stream_id: str, batch_id: int, delta: int, counter_id: int,
+              checkpoint_id: str | None = None) -> bool:
         """Add ``delta`` to the counter row once for ``(stream_id, batch_id)``.
 
         Returns False when the batch was applied before. Raises
-        ``MissingCounterRow`` when the row is absent; any database error
+        ``ReusedStreamId`` when the stream's batches came from another
+        checkpoint: batch ids begin anew there, so they no longer tell which
+        input was counted. Raises ``MissingCounterRow`` when the row is absent; any database error
         propagates after a rollback.
         """
         p = self.p
         with closing(self.connect()) as conn:
             try:
                 cur = conn.cursor()
+                if checkpoint_id is not None:
+                    cur.execute(f"SELECT 1 FROM {self.ledger_table} WHERE stream_id = {p} AND checkpoint_id <> {p}",
+                                (stream_id, checkpoint_id))
+                    if cur.fetchone() is not None:
+                        raise ReusedStreamId(f"stream {stream_id} was counted with another checkpoint; "
+                                             "restore that one or give the stream a new id")
                 cur.execute(f"SELECT 1 FROM {self.ledger_table} WHERE stream_id = {p} AND batch_id = {p}",
                             (stream_id, batch_id))
                 if cur.fetchone() is not None:
@@ -66,8 +79,8 @@ class CounterStore:
                     raise MissingCounterRow(f"counter row {counter_id} not found")
                 cur.execute(f"UPDATE {self.counter_table} SET num = num + {p} WHERE id = {p}",
                             (delta, counter_id))
-                cur.execute(f"INSERT INTO {self.ledger_table} (stream_id, batch_id, delta) VALUES ({p}, {p}, {p})",
-                            (stream_id, batch_id, delta))
+                cur.execute(f"INSERT INTO {self.ledger_table} (stream_id, batch_id, delta, checkpoint_id) "
+                            f"VALUES ({p}, {p}, {p}, {p})", (stream_id, batch_id, delta, checkpoint_id))
                 conn.commit()
                 return True
             except BaseException:

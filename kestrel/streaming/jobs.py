@@ -5,7 +5,8 @@ stream. Redelivered copies are removed with streaming deduplication on the
 record id; without a delay the seen ids are kept for the life of the query
 (use the RocksDB state store), with ``dedup_delay`` only ids younger than the
 delay behind the newest broker time are kept, which suits a topic whose
-redeliveries arrive within that delay.
+redeliveries arrive within that delay. ``local_dedup`` first reduces copies inside
+each input partition, for topics where one record may be copied very often.
 """
 
 from __future__ import annotations
@@ -72,23 +73,26 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def word_stream(messages: DataFrame, dedup_delay: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def word_stream(messages: DataFrame, dedup_delay: str | None = None, keep: Sequence[str] = (),
+                local_dedup: bool = False) -> DataFrame:
     """One row per word occurrence of each distinct record, with its position."""
-    records = distinct_stream(messages, dedup_delay=dedup_delay)
+    records = distinct_stream(messages, dedup_delay=dedup_delay, local_dedup=local_dedup)
     return word_occurrences(records, "value", keep=[*KEY_COLS, *keep], with_position=True)
 
 
 def words_explode(messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
-                  dedup_delay: str | None = None) -> StreamingQuery:
+                  dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Stateless split of each record into ``(record id, pos, word, one)`` rows, appended to Parquet."""
-    occ = word_stream(messages, dedup_delay).withColumn("one", F.lit(1))
+    occ = word_stream(messages, dedup_delay, local_dedup=local_dedup).withColumn("one", F.lit(1))
     return _start(occ.writeStream.format("parquet").option("path", sink).outputMode("append"),
                   checkpoint, trigger)
 
 
 def pane_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
                      time_col: str = "kafka_ts", length_s: int = 9, slide_s: int = 3,
-                     trigger: dict | None = None, dedup_delay: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Word counts per pane of ``gcd(length_s, slide_s)`` seconds, updated each batch into a changelog.
 
     Sliding windows of ``length_s`` every ``slide_s`` seconds are sums of whole
@@ -98,7 +102,7 @@ def pane_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
     state is kept for the life of the query.
     """
     pane = math.gcd(length_s, slide_s)
-    occ = word_stream(messages, dedup_delay, keep=[time_col]).where(F.col(time_col).isNotNull())
+    occ = word_stream(messages, dedup_delay, keep=[time_col], local_dedup=local_dedup).where(F.col(time_col).isNotNull())
     counts = (occ.groupBy(F.window(time_col, f"{pane} seconds").start.alias("pane_start"), "word")
               .agg(F.count(F.lit(1)).alias("n")))
     return _start(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)),
@@ -126,14 +130,15 @@ def windows_from_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFra
 def closed_window_word_counts(messages: DataFrame, sink: str, checkpoint: str, watermark: str,
                               time_col: str = "event_ts", length: str = "10 minutes",
                               slide: str = "4 minutes", trigger: dict | None = None,
-                              dedup_delay: str | None = None) -> StreamingQuery:
+                              dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Event-time window counts emitted once each window closes; later records are dropped.
 
     A window closes when the watermark (newest event time seen minus
     ``watermark``) passes its end; its final count is appended to Parquet and
     its state released, so state stays bounded by the open windows.
     """
-    occ = (word_stream(messages, dedup_delay, keep=[time_col])
+    occ = (word_stream(messages, dedup_delay, keep=[time_col], local_dedup=local_dedup)
            .where(F.col(time_col).isNotNull()).withWatermark(time_col, watermark))
     counts = (occ.groupBy(F.window(time_col, length, slide).alias("w"), "word")
               .agg(F.count(F.lit(1)).alias("n"))
@@ -143,9 +148,10 @@ def closed_window_word_counts(messages: DataFrame, sink: str, checkpoint: str, w
 
 
 def running_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
-                        trigger: dict | None = None, dedup_delay: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Count of every word since the stream began; counts never expire."""
-    counts = word_stream(messages, dedup_delay).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = word_stream(messages, dedup_delay, local_dedup=local_dedup).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)),
                   checkpoint, trigger)
 
@@ -153,13 +159,14 @@ def running_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
 def windowed_running_word_counts(messages: DataFrame, changelog: str, checkpoint: str,
                                  length: str = "9 seconds", slide: str = "3 seconds",
                                  time_col: str = "kafka_ts", trigger: dict | None = None,
-                                 dedup_delay: str | None = None) -> StreamingQuery:
+                                 dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Sliding windows feeding a running count: each occurrence counts once per window it lies in.
 
     Written as one aggregation: each occurrence is expanded into its windows
     and the running count is kept per word.
     """
-    occ = word_stream(messages, dedup_delay, keep=[time_col]).where(F.col(time_col).isNotNull())
+    occ = word_stream(messages, dedup_delay, keep=[time_col], local_dedup=local_dedup).where(F.col(time_col).isNotNull())
     expanded = occ.select(F.window(time_col, length, slide).alias("w"), "word")
     counts = expanded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)),
@@ -168,14 +175,15 @@ def windowed_running_word_counts(messages: DataFrame, changelog: str, checkpoint
 
 def blocklist_filter(messages: DataFrame, load_blocklist: Callable[[], DataFrame], sink: str,
                      checkpoint: str, trigger: dict | None = None,
-                     dedup_delay: str | None = None) -> StreamingQuery:
+                     dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Drop words blocked at their record's broker time, re-reading the blocklist every batch.
 
     A word is blocked when an entry equals it exactly and was listed at or
     before the record's ``kafka_ts``. The blocklist is reloaded per batch and
     broadcast behind a size check.
     """
-    occ = word_stream(messages, dedup_delay, keep=["kafka_ts"])
+    occ = word_stream(messages, dedup_delay, keep=["kafka_ts"], local_dedup=local_dedup)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A word is blocked from its earliest listing on, so one row per word suffices.
@@ -189,24 +197,27 @@ def blocklist_filter(messages: DataFrame, load_blocklist: Callable[[], DataFrame
 
 
 def batch_archive(messages: DataFrame, archive: str, checkpoint: str, trigger: dict | None = None,
-                  dedup_delay: str | None = None) -> StreamingQuery:
+                  dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Append every distinct record to an archive table once, by a per-batch step."""
-    records = distinct_stream(messages, dedup_delay=dedup_delay)
+    records = distinct_stream(messages, dedup_delay=dedup_delay, local_dedup=local_dedup)
     return _start(records.writeStream.foreachBatch(batch_archive_writer(archive)), checkpoint, trigger)
 
 
 def distinct_records_stream(messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
-                            dedup_delay: str | None = None) -> StreamingQuery:
+                            dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Each distinct record appended once to a Parquet folder."""
-    records = distinct_stream(messages, dedup_delay=dedup_delay)
+    records = distinct_stream(messages, dedup_delay=dedup_delay, local_dedup=local_dedup)
     return _start(records.writeStream.format("parquet").option("path", sink).outputMode("append"),
                   checkpoint, trigger)
 
 
 def order_totals_by_key(orders: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None,
-                        dedup_delay: str | None = None) -> StreamingQuery:
+                        dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Running total and count of valid quantities per message key, kept in state."""
-    valid = (distinct_stream(orders, dedup_delay=dedup_delay)
+    valid = (distinct_stream(orders, dedup_delay=dedup_delay, local_dedup=local_dedup)
              .withColumn("amount", parse_int32("value")).where(F.col("amount").isNotNull()))
     totals = valid.groupBy("msg_key").agg(F.sum(F.col("amount").cast("bigint")).alias("total"),
                                           F.count(F.lit(1)).alias("n"))
@@ -216,23 +227,27 @@ def order_totals_by_key(orders: DataFrame, changelog: str, checkpoint: str, trig
 
 def order_total(orders: DataFrame, store: CounterStore, stream_id: str, rejects: str, checkpoint: str,
                 counter_id: int = 3, trigger: dict | None = None,
-                dedup_delay: str | None = None) -> StreamingQuery:
+                dedup_delay: str | None = None,
+                local_dedup: bool = False) -> StreamingQuery:
     """Add each batch's valid quantities to stored counter row ``counter_id``, exactly once.
 
     Per batch: invalid records go to the ``rejects`` folder (once per batch
     id), Spark sums the valid amounts in 64 bits, and the
     store applies the sum and records the batch id in one transaction,
-    skipping a batch id it has already applied. A missing counter row or a
-    failed write stops the query with the error.
+    skipping a batch id it has already applied. A missing counter row, a failed
+    write, or a ``stream_id`` used before with another checkpoint stops the query
+    with the error.
     """
-    records = distinct_stream(orders, dedup_delay=dedup_delay).withColumn("amount", parse_int32("value"))
+    records = distinct_stream(orders, dedup_delay=dedup_delay, local_dedup=local_dedup).withColumn("amount", parse_int32("value"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             write_batch(batch.where(F.col("amount").isNull()).drop("amount"), batch_id, rejects)
             delta = batch.agg(F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0))).first()[0]
-            store.apply(stream_id, batch_id, int(delta), counter_id)
+            # The query's id lives in its checkpoint and so tells a new checkpoint from a restart.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store.apply(stream_id, batch_id, int(delta), counter_id, query_id)
         finally:
             batch.unpersist()
 

@@ -8,10 +8,10 @@ files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.sources.tables import SCHEMAS
+from kestrel.sources.tables import SCHEMAS, table_path
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, glob: str | None = None,
@@ -32,27 +32,54 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, glob: str | None
     return reader.parquet(path)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of Parquet files; raises when there is nothing to stream."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        raise FileNotFoundError(f"no table to stream at {path}")
+    if not store.getFileStatus(where).isDirectory():
+        return False
+    files = store.listFiles(where, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    raise FileNotFoundError(f"the table folder {path} holds no Parquet file")
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``table`` of a data folder (``<table>.parquet``) as message records."""
+    """Stream table ``table`` of a data folder (``<table>.parquet``) as message records.
+
+    A table may be one file or a folder of part files. A missing or empty table
+    is an error, so that no job mistakes it for a quiet stream.
+    """
+    path = table_path(data_dir, table)
+    if _is_folder(spark, path):
+        return parquet_stream(spark, path, SCHEMAS[table], max_files_per_trigger=max_files_per_trigger, recursive=True)
     return parquet_stream(spark, data_dir, SCHEMAS[table], glob=f"{table}.parquet",
                           max_files_per_trigger=max_files_per_trigger)
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Rename and decode the Kafka source columns to the message columns the jobs use."""
+def from_kafka(records: DataFrame, event_ts: Column | None = None) -> DataFrame:
+    """Rename and decode the Kafka source columns to the message columns the jobs use.
+
+    ``event_ts`` is an expression over the source columns for the time at which
+    the message was produced; the event-time jobs need it.
+    """
+    produced = [] if event_ts is None else [event_ts.cast("timestamp").alias("event_ts")]
     return records.select(
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("kafka_ts"))
+        F.col("timestamp").alias("kafka_ts"), *produced)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, event_ts: Column | None = None) -> DataFrame:
     """Subscribe to a Kafka topic (needs the Spark Kafka connector on the classpath).
 
     ``max_offsets_per_trigger`` caps a micro-batch; offsets are tracked in the
@@ -66,4 +93,4 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return from_kafka(reader.load())
+    return from_kafka(reader.load(), event_ts)

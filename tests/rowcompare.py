@@ -19,9 +19,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{v:.12g}")
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.12g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

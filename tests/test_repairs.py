@@ -1,0 +1,114 @@
+"""Cases at the edges of the sources, streams and aggregates."""
+
+import sqlite3
+
+import pytest
+from pyspark.sql import functions as F
+
+from kestrel.functions.json_users import parse_user
+from kestrel.functions.sql_functions import register_avg_age
+from kestrel.functions.text import words
+from kestrel.operators.aggregate import exact_mean
+from kestrel.plans import rules, streams
+from kestrel.sources.json_lines import append_json_users
+from kestrel.sources.tables import SCHEMAS
+from kestrel.sources.text import read_lines_with_offsets
+from kestrel.streaming import jobs
+from kestrel.streaming.counter import CounterStore, ReusedStreamId
+from kestrel.streaming.sources import table_stream
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, data_root, tmp_path_factory):
+    """Message tables written as folders of three part files."""
+    target = tmp_path_factory.mktemp("folders")
+    for table in ("word_messages", "order_messages", "blocklist"):
+        (spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3)
+         .write.parquet(f"{target}/{table}.parquet"))
+    return str(target)
+
+
+@pytest.mark.parametrize("job", [
+    streams.stream_words_explode, streams.stream_window_word_count, streams.stream_running_word_count,
+    streams.stream_windowed_running_word_count, streams.event_time_word_windows, streams.stream_blocklist_filter,
+    streams.stream_word_batch_archive, streams.stream_order_dedup, streams.stream_order_total_by_key])
+def test_a_folder_in_several_batches_gives_the_rows_of_one_file(spark, data_root, folder_tables, job):
+    single = job(spark, f"{data_root}/sf0.001")
+    parts = job(spark, folder_tables, max_files=1)
+    assert single.count() > 0
+    assert single.exceptAll(parts).isEmpty() and parts.exceptAll(single).isEmpty()
+
+
+def test_streaming_nothing_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, str(tmp_path), "word_messages")
+    (tmp_path / "word_messages.parquet").mkdir()
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, str(tmp_path), "word_messages")
+
+
+def test_mean_has_full_double_precision(spark):
+    assert exact_mean(spark.createDataFrame([(3,), (3,), (4,)], "age long"), "age").first().avg_age == 10 / 3
+
+
+def test_sql_mean_merges_partial_sums_and_keeps_large_values_beside_nulls(spark):
+    register_avg_age(spark)
+    spark.createDataFrame([(9223372036854775807,), (None,)], "age long").createOrReplaceTempView("large_ages")
+    mean = spark.sql("SELECT avgAge(age) AS a, avg(age) AS b FROM large_ages")
+    assert mean.first().a == mean.first().b == 9223372036854775807.0
+    plan = mean._jdf.queryExecution().toString()
+    assert "partial_avg" in plan and "Python" not in plan
+
+
+def test_only_one_whole_json_object_is_a_user(spark):
+    good = ['{"name":"a","age":1}', ' {"age":2} ', '{"name":"b","end":7}']
+    bad = ['{"name":"a","age":1} xyz', '{"age":1}{"age":2}', '{"age":1},{"age":2}', '{"age":1},', '{"age":1}]', '{"age":1}}',
+           '{"age":1},"end":0}', "[]", "1"]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    status = {r.line: r.s for r in rows.select("line", parse_user("line")["status"].alias("s")).collect()}
+    assert {x for x in good + bad if status[x] == "accepted"} == set(good)
+
+
+def test_written_users_have_both_keys(spark, tmp_path):
+    append_json_users(spark.createDataFrame([("a", None), (None, None)], "name string, age long"), str(tmp_path / "users"))
+    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "users")).collect())
+    assert lines == ['{"age":null,"name":"a"}', '{"age":null,"name":null}']
+
+
+def test_scores_with_a_large_rule_table(spark):
+    schema = SCHEMAS["word_messages"]
+    row = ("words", 0, 1, "k", "w1 w2 w1 none", None, None)
+    messages = spark.createDataFrame([row, ("words", 0, 2, "k", " ", None, None), ("words", 0, 3, "k", None, None, None)], schema)
+    weights = spark.range(20_000).select(F.concat(F.lit("w"), "id").alias("rule_key"), F.col("id").cast("int").alias("weight"))
+    got = {r.kafka_offset: (r.score, r.n_words) for r in rules.score_messages(messages, weights).collect()}
+    assert got == {1: (4, 4), 2: (0, 0), 3: (0, 0)}
+
+
+def test_offsets_of_several_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"one\r\n\ntwo\n")
+    (tmp_path / "b.txt").write_bytes("é\nthree".encode())
+    got = {(r.file_name.rsplit("/", 1)[1], r.byte_offset, r.line) for r in read_lines_with_offsets(spark, str(tmp_path)).collect()}
+    assert got == {("a.txt", 0, "one\r"), ("a.txt", 5, ""), ("a.txt", 6, "two"), ("b.txt", 0, "é"), ("b.txt", 3, "three")}
+
+
+def test_a_trailing_carriage_return_is_a_word(spark):
+    row = spark.createDataFrame([("a \r",)], "t string").select(words("t", drop_empty=False).alias("w")).first()
+    assert row.w == ["a", "\r"]
+
+
+def test_a_new_checkpoint_with_an_old_stream_id_is_refused(spark, data_root, scratch):
+    store = CounterStore(lambda: sqlite3.connect(f"{scratch}/counter.db"))
+    store.create([(3, 0)])
+
+    def run(name):
+        orders = table_stream(spark, f"{data_root}/sf0.001", "order_messages")
+        jobs.run_to_end(jobs.order_total(orders, store, "orders", f"{scratch}/rejects-{name}", f"{scratch}/{name}"))
+
+    run("first")
+    total = store.rows()
+    run("first")
+    assert store.rows() == total
+    with pytest.raises(Exception, match="another checkpoint"):
+        run("second")
+    with pytest.raises(ReusedStreamId):
+        store.apply("orders", 9, 1, 3, "other")
