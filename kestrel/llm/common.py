@@ -24,6 +24,11 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def whole_rows(docs: DataFrame, **keys: Column) -> DataFrame:
+    """Each row as the struct ``doc`` beside computed ``keys``, so that no column name can clash with theirs."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *[k.alias(n) for n, k in keys.items()])
+
+
 def one_spaced(text: Column) -> Column:
     """``text`` with every run of ASCII white space as one space; null becomes empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), _UNEVEN_SPACE, " ")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import durable, word_count
+from kestrel.llm.common import durable, whole_rows, word_count
 from kestrel.operators.joins import bounded_broadcast
 from kestrel.operators.ordering import running_sum
 
@@ -98,8 +98,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     often as the most taken one.
     """
     taken = (mix_sources(document_sizes(docs, id_col, text_col, source_col)).where("copies > 0")
-             .groupBy(F.col("id").alias("_id"), F.col("size").alias("_size")).agg(F.max("copies").alias("_copies")))
-    matched = docs.join(bounded_broadcast(durable(taken)), F.col(f"`{id_col}`").eqNullSafe(F.col("_id"))
-                        & (word_count(F.col(f"`{text_col}`")) == F.col("_size")))
-    return (matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+             .groupBy("id", "size").agg(F.max("copies").alias("copies")))
+    rows = whole_rows(docs, doc_id=F.col(f"`{id_col}`"), words=word_count(F.col(f"`{text_col}`")))
+    matched = rows.join(bounded_broadcast(durable(taken)), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("words") == F.col("size")))
+    return matched.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

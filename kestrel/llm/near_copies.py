@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import durable
+from kestrel.llm.common import durable, whole_rows
 from kestrel.llm.components import connected_components
 from kestrel.operators.joins import bounded_broadcast
 
@@ -317,5 +317,6 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     smallest id of a group all stay, and rows without an id always stay.
     """
     groups = near_copy_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(bounded_broadcast(durable(dropped)), F.col(f"`{id_col}`") == F.col("_dropped"), "left_anti")
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    rows = whole_rows(docs, id=F.col(f"`{id_col}`"))
+    return rows.join(bounded_broadcast(durable(dropped)), "id", "left_anti").select("doc.*")
