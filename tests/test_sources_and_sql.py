@@ -123,7 +123,7 @@ def test_offsets_of_text_lines(spark, scratch):
     got = [(r.byte_offset, r.line) for r in read_lines_with_offsets(spark, path).orderBy("byte_offset").collect()]
     expected, offset = [], 0
     for line in text.split("\n"):
-        expected.append((offset, line.rstrip("\r")))
+        expected.append((offset, line))
         offset += len(line.encode("utf-8")) + 1
     assert got == expected
 
