@@ -158,6 +158,13 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(batches, "set_id bigint, tokens array<bigint>")
 
 
+def _one_of_each(sets: DataFrame) -> DataFrame:
+    """``sets`` without copies of a set. Only row numbers are compared and sent around, not the tokens."""
+    rows = durable(sets).withColumn("row", F.monotonically_increasing_id())
+    first = durable(rows.groupBy("set_id").agg(F.min("row").alias("row")).select("row"))
+    return rows.join(bounded_broadcast(first), "row", "left_semi").drop("row")
+
+
 def _sql_needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
@@ -189,9 +196,10 @@ def _second_order_survivors(sets: DataFrame, percent: int, share: int) -> DataFr
     order = F.transform("tokens", lambda t: F.struct(F.xxhash64(t).alias("rank"), t.alias("token")))
     n = F.size("tokens")
     length = (n - _sql_needed(n, percent) + F.floor(n / share) + 1).cast("int")
-    tokens = sets.select("set_id", F.explode(F.slice(F.array_sort(order), F.lit(1), length)["token"]).alias("token"))
-    shared = durable(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token"))
-    met = tokens.join(shared, "token", "left_semi").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
+    tokens = (sets.select("set_id", F.explode(F.slice(F.array_sort(order), F.lit(1), length)["token"]).alias("token"))
+              .where("token is not null and set_id is not null").repartition("token"))
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
+    met = tokens.join(shared, "token").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
     least = F.floor(_sql_needed(n, percent) / share) + 1
     enough = (sets.select("set_id", least.alias("least")).join(met, "set_id").where("hits >= least").select("set_id"))
     return sets.join(bounded_broadcast(durable(enough)), "set_id", "left_semi")
@@ -294,9 +302,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     wanted = bounded_broadcast(survivors.select(F.col("id").alias("wanted")).distinct())
     again = texts.join(wanted, texts.id.eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    sets = (_full_sets(again, width).join(bounded_broadcast(survivors.select("set_id")), "set_id", "left_semi")
-            .dropDuplicates(["set_id"]))
-    left = durable(_second_order_survivors(durable(sets), percent, share=5))
+    sets = _full_sets(again, width).join(bounded_broadcast(survivors.select("set_id")), "set_id", "left_semi")
+    left = durable(_second_order_survivors(_one_of_each(sets), percent, share=5))
     found = _linked_sets(left, percent)
 
     owners = (outlines.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
