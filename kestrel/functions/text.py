@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The only separator: the space character U+0020. Tabs, no-break spaces and
 # carriage returns stay inside words.
@@ -52,3 +56,9 @@ def code_points(text: Column | str) -> Column:
 def utf8_length(text: Column | str) -> Column:
     """Length in UTF-8 bytes."""
     return F.octet_length(_col(text))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """``text`` in Unicode normal form C, for which Spark has no function of its own."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")

@@ -77,10 +77,10 @@ def approx_distinct(col: str, lg_config_k: int = 16) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
 
 
-def group_rows(df: DataFrame, key: str, out_col: str = "rows") -> DataFrame:
-    """One row per key with all of its rows (key included) as a list of structs.
+def group_rows(df: DataFrame, key: str, out_col: str = "rows", columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key with all of its rows (or their ``columns``) as a list of structs.
 
     The list of a key is built in one task, so the largest group must fit in
     an executor; prefer a reducing aggregate where one exists.
     """
-    return df.groupBy(key).agg(F.collect_list(F.struct(*df.columns)).alias(out_col))
+    return df.groupBy(key).agg(F.collect_list(F.struct(*(columns or df.columns))).alias(out_col))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest side, in measured bytes, that is shipped whole to every task.
@@ -123,3 +123,33 @@ def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
     """Inner equi-join; the right side is broadcast when its measured size allows."""
     r = bounded_broadcast(right, max_broadcast_bytes) if max_broadcast_bytes else right
     return left.join(r, on, "inner")
+
+
+def join_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, slot: int, out_col: str) -> DataFrame:
+    """Every left row with the latest right row of the same ``keys`` at or before it, as the struct ``out_col``.
+
+    Both sides have ``keys`` and the bigint ``at``. The struct holds ``at`` and
+    the other columns of the right side; of right rows at one place, the one
+    whose columns sort last counts. It is null where there is no such row. Null
+    keys match nothing.
+
+    Rows are cut into slots of ``slot`` units of ``at``, so a key with very many
+    rows spreads over several tasks. What a slot needs from earlier ones is one
+    row. Without keys, all slots are ordered in one task: choose ``slot`` so
+    that their number stays small.
+    """
+    others = [c for c in right.columns if c not in keys and c != at]
+    found = F.struct(at, *others)
+    rows = (left.select(*keys, at, F.struct(*left.columns).alias("_row"))
+            .unionByName(right.dropna(subset=[*keys, at]).select(*keys, at, found.alias("_found")), allowMissingColumns=True)
+            .withColumn("_slot", F.col(at) - F.pmod(F.col(at), F.lit(slot))))
+    places = [*keys, "_slot"]
+
+    before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*places).agg(F.max("_found").alias("_last"))
+               .select(*places, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+               .where("_carried is not null"))
+    so_far = (Window.partitionBy(*places).orderBy(at, F.col("_row").isNotNull(), "_found")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = rows.withColumn("_near", F.last("_found", ignorenulls=True).over(so_far)).where("_row is not null")
+    return near.join(carried, places, "left").select("_row.*", F.coalesce("_near", "_carried").alias(out_col))

@@ -9,12 +9,15 @@ address that makes a tenth of all requests costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.ipv4 import ipv4_fold, ipv4_to_number, subnet24
 from kestrel.functions.time import utc_hour
-from kestrel.operators.aggregate import approx_distinct
+from kestrel.operators.aggregate import approx_distinct, count_by
+from kestrel.operators.joins import join_latest
 from kestrel.operators.layout import compact_write
 from kestrel.operators.ordering import top_k
 from kestrel.operators.records import distinct_records
@@ -26,6 +29,11 @@ from kestrel.sources.tables import read_table
 # Sketch size of the distinct-address estimate: 2^16 registers, a relative
 # standard error near 0.4%, so the 3% error bound lies seven errors out.
 ADDRESS_SKETCH_LG_K = 16
+# Silence after which a client's next request starts a new visit.
+VISIT_GAP_MINUTES = 30
+LAST_ADDRESS = 2**32 - 1
+# Addresses are looked up in ranges network by network: 65,536 networks of this size.
+_NETWORK_SIZE = 2**16
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +152,67 @@ def hourly_requests_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count("ip_num").alias("clients"),
                  F.sum("errors").cast("bigint").alias("errors"),
                  F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("bigint").alias("bytes_sent")))
+
+
+def top_pages_by_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most requested pages (paths without query string) of every virtual host, ties by page.
+
+    Hosts are compared in small ASCII letters. Spark keeps only ``k`` pages per
+    host in every task before it ranks them.
+    """
+    host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
+    pages = _requests(spark, data_dir, "host", "path").select(host.alias("host"), F.substring_index("path", "?", 1).alias("page"))
+    order = Window.partitionBy("host").orderBy(F.col("requests").desc(), "page")
+    ranked = count_by(pages, ["host", "page"], "requests").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("host", "rank", "page", "requests")
+
+
+def client_visits(spark: SparkSession, data_dir: str, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Each valid address's requests cut into visits at ``gap_minutes`` of silence, with entry and exit page.
+
+    Requests within one clock slot as long as the gap always belong to one
+    visit. They are combined first, so even the busiest client leaves only one
+    row per slot to be put in order.
+    """
+    gap = gap_minutes * 60_000_000
+    reqs = with_ip_number(_requests(spark, data_dir, "client_ip", "ts", "path")).where(F.col("ip_num").isNotNull())
+    at, request = F.unix_micros("ts"), F.struct("ts", "request_id", "path")
+    slots = (reqs.groupBy("ip_num", (at - F.pmod(at, F.lit(gap))).alias("slot"))
+             .agg(F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests")))
+    by_time = Window.partitionBy("ip_num").orderBy("slot")
+    silence = F.unix_micros("first.ts") - F.unix_micros(F.lag("last.ts").over(by_time))
+    visits = (slots.withColumn("starts", F.when(silence < gap, 0).otherwise(1))
+              .withColumn("visit", F.sum("starts").over(by_time)))
+    return (visits.groupBy("ip_num", "visit")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"))
+            .select("ip_num", F.col("first.ts").alias("visit_start"), F.col("last.ts").alias("visit_end"), "requests",
+                    F.col("first.path").alias("entry_path"), F.col("last.path").alias("exit_path")))
+
+
+def address_ranges(starts: DataFrame) -> DataFrame:
+    """``(owner_id, first_ip, last_ip)`` from ``(owner_id, first_ip)``: a range ends before the next one starts.
+
+    Of owners with one ``first_ip`` the smallest has the range.
+    """
+    owners = starts.groupBy("first_ip").agg(F.min("owner_id").alias("owner_id"))
+    # Counted downwards, the next higher start is the latest one before.
+    higher = owners.select((-F.col("first_ip")).alias("down"), F.col("first_ip").alias("next_ip"))
+    ended = join_latest(owners.withColumn("down", -F.col("first_ip") - 1), higher, [], "down", _NETWORK_SIZE, "next")
+    return ended.select("owner_id", "first_ip", F.coalesce(F.col("next.next_ip") - 1, F.lit(LAST_ADDRESS)).alias("last_ip"))
+
+
+def requests_by_range(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Requests and distinct clients of ``log (request_id, client_ip)`` per address range that has any.
+
+    ``ranges`` are as :func:`address_ranges` gives them, without overlaps.
+    Requests of valid addresses outside all ranges form one row without owner.
+    Each request counts once. Requests are counted per address first, so the
+    lookup handles every address once.
+    """
+    reqs = with_ip_number(distinct_records(log.select("request_id", "client_ip"), ["request_id"]))
+    clients = count_by(reqs.where(F.col("ip_num").isNotNull()), ["ip_num"], "requests").withColumnRenamed("ip_num", "at")
+    found = join_latest(clients, ranges.withColumn("at", F.col("first_ip")), [], "at", _NETWORK_SIZE, "range")
+    inside = F.when(F.col("at") <= F.col("range.last_ip"), F.col("range"))
+    return (found.withColumn("range", inside)
+            .groupBy("range.owner_id", "range.first_ip", "range.last_ip")
+            .agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("clients")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.payload import is_canonical_bigint, parse_int32
 from kestrel.functions.time import utc_hour
 from kestrel.operators.aggregate import sum_by
-from kestrel.operators.joins import (attach_constant, bounded_broadcast, full_cogroup, sorted_lists,
+from kestrel.operators.joins import (attach_constant, bounded_broadcast, full_cogroup, join_latest, sorted_lists,
                                     unique_key_lists)
 from kestrel.operators.layout import colocate
 from kestrel.operators.ordering import first_row, top_k
@@ -195,3 +195,18 @@ def hourly_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0)).cast("bigint").alias("total"),
                  F.count("amount").alias("n_valid"),
                  F.count(F.when(F.col("amount").isNull(), True)).alias("n_rejected")))
+
+
+def orders_with_last_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid order record with the customer's latest request at or before it, if there is one.
+
+    Of requests at the same time the greatest ``request_id`` counts. Copies of
+    a request change nothing, so they are not removed first.
+    """
+    v = _valid(spark, data_dir, "msg_key", "kafka_ts").withColumn("at", F.unix_micros("kafka_ts"))
+    requests = (read_table(spark, data_dir, "access_log").where(F.col("user_id").isNotNull())
+                .select(F.col("user_id").cast("string").alias("msg_key"), F.unix_micros("ts").alias("at"),
+                        "request_id", F.col("ts").alias("request_ts"), "path"))
+    hour = 3_600_000_000
+    return join_latest(v, requests, ["msg_key"], "at", hour, "request").select(
+        *KEY_COLS, "msg_key", "amount", "kafka_ts", "request.request_id", "request.request_ts", "request.path")

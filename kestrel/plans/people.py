@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import jvm_concat
-from kestrel.operators.aggregate import exact_mean
+from kestrel.functions.text import composed, jvm_concat
+from kestrel.operators.aggregate import exact_mean, group_rows
 from kestrel.operators.layout import contiguous_slices, gather, modulo_slots
 from kestrel.operators.ordering import global_positions
 from kestrel.sources.tables import read_table
@@ -68,3 +68,18 @@ def people_name_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_age_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age from per-partition (exact sum, count) partials merged once."""
     return exact_mean(_people(spark, data_dir).select("age"), "age")
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who are probably one person: their whole rows grouped by age and simplified name.
+
+    Names are compared in lower case, in composed Unicode form and without
+    surplus spaces. Only names that occur more than once are gathered.
+    """
+    people = _people(spark, data_dir)
+    name = F.trim(F.regexp_replace(composed(F.lower("name")), " +", " "))
+    keyed = (people.where(F.col("name").isNotNull() & F.col("age").isNotNull())
+             .select(F.struct(name.alias("name_key"), "age").alias("person"), *[F.col(c) for c in people.columns]))
+    groups = group_rows(keyed, "person", "members", people.columns).where(F.size("members") > 1)
+    return groups.select("person.name_key", "person.age", F.size("members").cast("bigint").alias("n"),
+                         F.array_sort("members").alias("members"))

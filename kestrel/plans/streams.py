@@ -111,3 +111,18 @@ def stream_order_total_by_key(spark: SparkSession, data_dir: str, max_files: int
     cp, out = _folders(spark, "stream_order_total_by_key")
     jobs.run_to_end(jobs.order_totals_by_key(table_stream(spark, data_dir, "order_messages", max_files), out, cp))
     return latest_rows(read_batches(spark, out), ["msg_key"]).select("msg_key", "total", "n")
+
+
+def word_count_by_device_window(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Word counts per sending device and minute, by broker arrival time."""
+    cp, out = _folders(spark, "word_count_by_device_window")
+    jobs.run_to_end(jobs.device_word_counts(table_stream(spark, data_dir, "word_messages", max_files), out, cp))
+    return latest_rows(read_batches(spark, out), ["window_start", "window_end", "msg_key", "word"])
+
+
+def decoded_records(messages: DataFrame) -> DataFrame:
+    """The distinct records of a stream of decoded messages, stored and read back."""
+    spark = messages.sparkSession
+    cp, out = _folders(spark, "decoded_records")
+    jobs.run_to_end(jobs.distinct_records_stream(messages, out, cp))
+    return spark.read.schema(messages.schema).parquet(out)

@@ -121,3 +121,16 @@ def head_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def rebalance_messages(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """The word-message table spread over exactly ``n`` partitions of near-equal size."""
     return rebalance(read_table(spark, data_dir, "word_messages"), n)
+
+
+def file_keyword_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each word is of each file: its count times ``ln(all files / files with the word)``.
+
+    The number of files per word comes from the counts per file and joins them
+    again, so a word that every file holds is no group of its own.
+    """
+    n_files = _lines(spark, data_dir).select("file_name").distinct().count()
+    counts = word_count_per_file(spark, data_dir)
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("n") * F.log(F.lit(n_files) / F.col("files"))
+    return counts.join(files, "word").select("file_name", "word", "n", "files", weight.alias("weight"))

@@ -127,6 +127,21 @@ def windows_from_panes(panes: DataFrame, length_s: int, slide_s: int) -> DataFra
                     F.timestamp_seconds(F.col("start") + length_s).alias("window_end"), "word", "n"))
 
 
+def device_word_counts(messages: DataFrame, changelog: str, checkpoint: str, length: str = "1 minute",
+                       trigger: dict | None = None, dedup_delay: str | None = None,
+                       local_dedup: bool = False) -> StreamingQuery:
+    """Word counts per sending device and tumbling window of broker time, updated each batch into a changelog.
+
+    Records without a key count as one device. No record is late: counts are
+    kept for the life of the query.
+    """
+    occ = word_stream(messages, dedup_delay, keep=["kafka_ts", "msg_key"], local_dedup=local_dedup)
+    counts = (occ.groupBy(F.window("kafka_ts", length).alias("w"), "msg_key", "word").agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "msg_key", "word", "n"))
+    return _start(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)),
+                  checkpoint, trigger)
+
+
 def closed_window_word_counts(messages: DataFrame, sink: str, checkpoint: str, watermark: str,
                               time_col: str = "event_ts", length: str = "10 minutes",
                               slide: str = "4 minutes", trigger: dict | None = None,

@@ -61,11 +61,12 @@ def table_stream(spark: SparkSession, data_dir: str, table: str,
                           max_files_per_trigger=max_files_per_trigger)
 
 
-def from_kafka(records: DataFrame, event_ts: Column | None = None) -> DataFrame:
+def from_kafka(records: DataFrame, event_ts: Column | None = None, value: Column | None = None) -> DataFrame:
     """Rename and decode the Kafka source columns to the message columns the jobs use.
 
     ``event_ts`` is an expression over the source columns for the time at which
-    the message was produced; the event-time jobs need it.
+    the message was produced; the event-time jobs need it. ``value`` is one for
+    the text of the message, where that is only a part of the payload.
     """
     produced = [] if event_ts is None else [event_ts.cast("timestamp").alias("event_ts")]
     return records.select(
@@ -73,8 +74,8 @@ def from_kafka(records: DataFrame, event_ts: Column | None = None) -> DataFrame:
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("kafka_ts"), *produced)
+        (F.col("value") if value is None else value).cast("string").alias("value"), *produced,
+        F.col("timestamp").alias("kafka_ts"))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

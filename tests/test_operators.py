@@ -5,7 +5,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from kestrel.operators.aggregate import exact_mean, grand_total, sum_by, word_count
-from kestrel.operators.joins import cartesian, cogroup_lists, inner_join, lookup_with_default
+from kestrel.operators.joins import cartesian, cogroup_lists, inner_join, join_latest, lookup_with_default
 from kestrel.operators.layout import (colocate, compact_write, contiguous_slices, gather, modulo_slots,
                                       rebalance, rows_per_partition)
 from kestrel.operators.ordering import first_row, global_positions, running_sum, top_k
@@ -216,3 +216,13 @@ def test_broadcast_only_below_measured_size(spark):
     assert "BroadcastHashJoin" in probe.join(small, "k")._jdf.queryExecution().executedPlan().toString() or \
         "Broadcast" in probe.join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_join_latest_equals_plain_search(spark):
+    left = [("a", 5), ("a", 10), ("a", 99), ("b", 0), (None, 7), ("c", 50), ("a", -3)]
+    right = [("a", 5, 1), ("a", 5, 2), ("a", 9, 3), ("b", 1, 4), (None, 1, 5), ("a", -8, 6), ("c", 1, 7)]
+    found = join_latest(spark.createDataFrame(left, "k string, at bigint"),
+                        spark.createDataFrame(right, "k string, at bigint, v int"), ["k"], "at", 4, "latest")
+    got = {(r.k, r.at): r.latest and tuple(r.latest) for r in found.collect()}
+    assert got == {(k, at): max(((t, v) for key, t, v in right if key is not None and key == k and t <= at), default=None)
+                   for k, at in left}
