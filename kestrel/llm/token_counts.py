@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 # A full trie starts anew; this bounds the memory of a task, not the words counted.
 MAX_NODES = 1_000_000
 MAX_WORDS = 500_000
+# Longer words, such as encoded files, hardly ever come again: they are counted without being kept.
+MAX_KEPT_BYTES = 1_000
 
 
 def read_pieces(path: str) -> dict[bytes, float]:
@@ -54,6 +57,8 @@ class TokenTrie(dict):
         self.best, self.count = [0.0], [0]
 
     def __missing__(self, word: bytes) -> int:
+        if len(word) > MAX_KEPT_BYTES:
+            return self._count_once(word)
         if len(self.best) >= MAX_NODES or len(self) >= MAX_WORDS:
             self._start()
         path, node = [0], 0
@@ -77,6 +82,18 @@ class TokenTrie(dict):
         self.best.append(best)
         self.count.append(count)
 
+    def _count_once(self, word: bytes) -> int:
+        """Token count of ``word`` from the scores of its latest prefixes only."""
+        latest = deque([(0.0, 0)], maxlen=self.longest)
+        for end in range(1, len(word) + 1):
+            best, count = -math.inf, 0
+            for begin, (before, n) in enumerate(latest, end - len(latest)):
+                score = self.pieces.get(word[begin:end])
+                if score is not None and before + score > best:
+                    best, count = before + score, n + 1
+            latest.append((best, count))
+        return latest[-1][1]
+
 
 _tries: dict[str, TokenTrie] = {}
 

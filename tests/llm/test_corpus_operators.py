@@ -249,6 +249,16 @@ def test_token_counts_match_a_plain_search(spark, docs, rows, nothing):
     assert token_counts.count_tokens(nothing, token_counts.default_pieces()).count() == 0
 
 
+def test_long_words_count_as_in_the_trie(monkeypatch):
+    pieces = token_counts.read_pieces(token_counts.default_pieces())
+    word = prose(21, 400).replace(" ", "").encode()
+    once = token_counts.TokenTrie(pieces)
+    assert len(word) > token_counts.MAX_KEPT_BYTES and once[word] > 1 and not once
+    monkeypatch.setattr(token_counts, "MAX_KEPT_BYTES", len(word))
+    kept = token_counts.TokenTrie(pieces)
+    assert kept[word] == once[word] and word in kept
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://a.NET/x", "http://a.net", "https://b.example.net/en/1?q", "http://example.com/de/", "http://org/fr/1", "junk", None, "",
             "http://cheappills.example.com/en/1", "http://www.casino-win.example.com/", "http://blog.library.example.com/en/5#a/b"]
