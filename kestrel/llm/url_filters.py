@@ -3,16 +3,14 @@
 Host and path are cut into words. Names written without separators, such as
 ``cheappills``, are split by the most probable sequence of words under a
 unigram model (Viterbi). A multinomial naive Bayes model over these words tells
-unwanted addresses from others.
+unwanted addresses from others. Both are learnt from every distinct address and
+stay tables, so neither the vocabulary nor the addresses have to fit one machine.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,10 +29,9 @@ ORDINARY = ("about", "archive", "blog", "books", "city", "club", "data", "forum"
             "store", "super", "tech", "the", "times", "travel", "video", "web", "wiki", "world")
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_PART = re.compile(r"[^\W\d_]+")
+_NAME = r"[\p{L}\p{Nl}\p{No}]+"
 _LONGEST_WORD = 24
-_KNOWN_PARTS = 200_000
-# Examples that each listed word stands for, so that a small sample does not outweigh the lists.
+# Examples that each listed word stands for, so that a few addresses do not outweigh the lists.
 _LISTED = 20
 
 
@@ -51,48 +48,66 @@ def path_of(url: Column) -> Column:
 
 @dataclass
 class UrlModel:
-    """Word counts for splitting names, and word weights of the classifier."""
-
-    words: dict[str, int]
-    weights: dict[str, float] = field(default_factory=dict)
-    _split: dict[str, list[str]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.total = sum(self.words.values()) + 1
-
-    def split(self, name: str) -> list[str]:
-        """``name`` as its most probable words; an unknown word costs more the longer it is."""
-        if name not in self._split:
-            if len(self._split) >= _KNOWN_PARTS:
-                self._split.clear()
-            best, back = [0.0], [0]
-            for end in range(1, len(name) + 1):
-                score, begin = max((best[b] + self._log_probability(name[b:end]), b)
-                                   for b in range(max(0, end - _LONGEST_WORD), end))
-                best.append(score)
-                back.append(begin)
-            found, end = [], len(name)
-            while end:
-                found.append(name[back[end]:end])
-                end = back[end]
-            self._split[name] = found[::-1]
-        return self._split[name]
-
-    def _log_probability(self, word: str) -> float:
-        count = self.words.get(word)
-        return math.log(count / self.total) if count else -math.log(self.total) - 2.5 * len(word)
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host and path; digits and punctuation only separate them."""
-        return [w for part in _PART.findall(f"{host} {path.lower()}") for w in self.split(part)]
-
-    def unwanted(self, host: str, path: str) -> float:
-        """Log-odds that an address is unwanted. Words never seen in training say nothing."""
-        return sum(self.weights.get(w, 0.0) for w in self.tokens(host, path))
-
-
-def fit_url_model(examples: Sequence[tuple[str, str]]) -> UrlModel:
-    """Model from example addresses ``(host, path)``.
+    """Tables ``words (word, n)`` for splitting names, ``total`` of their counts, and ``weights (token, weight)`` of the classifier."""
+
+    words: DataFrame
+    total: int
+    weights: DataFrame
+
+    def odds(self, addresses: DataFrame) -> DataFrame:
+        """``(host, path, odds)``: log-odds that an address is unwanted. Words never seen in training say nothing."""
+        tokens = _address_tokens(addresses, self.words, self.total).select("host", "path", F.explode("tokens").alias("token"))
+        return tokens.join(bounded_broadcast(self.weights), "token").groupBy("host", "path").agg(F.sum("weight").alias("odds"))
+
+
+def _names(text: Column) -> Column:
+    """Runs of letters in ``text``; digits and punctuation only separate them."""
+    return F.regexp_extract_all(text, F.lit(_NAME), F.lit(0))
+
+
+def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """``name`` as its most probable words; an unknown word costs more the longer it is."""
+    best, back = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = []
+        for begin in range(max(0, end - _LONGEST_WORD), end):
+            count = counts.get(name[begin:end])
+            cost = math.log(total / count) if count else math.log(total) + 2.5 * (end - begin)
+            options.append((best[begin] - cost, begin))
+        score, begin = max(options)
+        best.append(score)
+        back.append(begin)
+    found, end = [], len(name)
+    while end:
+        found.append(name[back[end]:end])
+        end = back[end]
+    return found[::-1]
+
+
+def _address_tokens(addresses: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """``(host, path, tokens)``: the words of each of the distinct ``addresses``; those without letters are left out.
+
+    Every distinct name is split once, by the counts of the words found in it.
+    """
+    named = addresses.select("host", "path", F.explode(_names(F.concat_ws(" ", "host", F.lower("path")))).alias("name"))
+    inside = F.expr(f"""array_distinct(flatten(transform(sequence(1, length(name)), b -> transform(
+        sequence(1, least({_LONGEST_WORD}, length(name) - b + 1)), n -> substring(name, b, n)))))""")
+    known = (named.select("name").distinct().select("name", F.explode(inside).alias("word"))
+             .join(bounded_broadcast(words), "word", "left").groupBy("name")
+             .agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known")))
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, words: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([split_name(name, dict(zip(w, n, strict=True)), total)
+                          for name, w, n in zip(names, words, counts, strict=True)], dtype=object)
+
+    tokens = durable(known.select("name", split("name", "known.word", "known.n").alias("tokens")))
+    return (named.join(bounded_broadcast(tokens), "name").groupBy("host", "path")
+            .agg(F.flatten(F.collect_list("tokens")).alias("tokens")))
+
+
+def train_url_model(addresses: DataFrame) -> UrlModel:
+    """Model from all distinct ``addresses (host, path)``.
 
     Hyphenated host names and paths show how owners separate words, and so
     give the word counts. Addresses that hold a word of ``UNWANTED`` are the
@@ -100,29 +115,22 @@ def fit_url_model(examples: Sequence[tuple[str, str]]) -> UrlModel:
     equally likely: the share of unwanted hosts in a crawl says little about the
     address at hand.
     """
-    counts = Counter(UNWANTED) + Counter(ORDINARY)
-    for host, path in examples:
-        names = [label for label in host.split(".") if "-" in label]
-        counts.update(p for name in [*names, path.lower()] for p in _PART.findall(name) if len(p) <= _LONGEST_WORD)
-    model = UrlModel({w: 10 * n for w, n in counts.items()})
-    marked = set(UNWANTED)
-    seen = {True: Counter(UNWANTED * _LISTED), False: Counter(ORDINARY * _LISTED)}
-    for host, path in examples:
-        tokens = model.tokens(host, path)
-        bad = not marked.isdisjoint(tokens)
-        seen[bad].update(tokens)
-    known = seen[True] | seen[False]
-    size = {c: seen[c].total() + len(known) for c in seen}
-    model.weights = {w: math.log((seen[True][w] + 1) / size[True]) - math.log((seen[False][w] + 1) / size[False])
-                     for w in known}
-    return model
-
-
-def train_url_model(urls: DataFrame, max_hosts: int = 20_000) -> UrlModel:
-    """Fit the model to one address of each of at most ``max_hosts`` hosts of ``urls (host, path)``, chosen by hash."""
-    chosen = (urls.where("host <> ''").groupBy("host").agg(F.min("path").alias("path"))
-              .orderBy(F.xxhash64("host"), "host").limit(max_hosts).collect())
-    return fit_url_model([(r["host"], r["path"]) for r in chosen])
+    listed = addresses.sparkSession.createDataFrame(
+        [(w, _LISTED, 0) for w in UNWANTED] + [(w, 0, _LISTED) for w in ORDINARY], "token string, bad int, good int").coalesce(1)
+    hyphenated = F.filter(F.split("host", r"\."), lambda label: label.contains("-"))
+    apart = F.array_join(F.concat(hyphenated, F.array(F.lower("path"))), " ")
+    shown = addresses.select(F.explode(_names(apart)).alias("word")).where(F.length("word") <= _LONGEST_WORD)
+    words = durable(shown.unionAll(listed.select("token")).groupBy("word").agg((10 * F.count("*")).alias("n")))
+    total = words.agg(F.sum("n")).first()[0] + 1
+
+    bad = F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED))).cast("int")
+    examples = (_address_tokens(addresses, words, total).select(bad.alias("bad"), F.explode("tokens").alias("token"))
+                .select("token", "bad", (1 - F.col("bad")).alias("good")))
+    seen = durable(examples.unionAll(listed).groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    known, all_bad, all_good = seen.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
+    weight = F.log((F.col("bad") + 1) / (all_bad + known)) - F.log((F.col("good") + 1) / (all_good + known))
+    # Decimals add up to the same sum in any order.
+    return UrlModel(words, total, seen.select("token", weight.cast("decimal(20,12)").alias("weight")))
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -150,15 +158,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel | None = None
     """
     url = F.col(f"`{url_col}`")
     rows = pages.select(F.col(f"`{id_col}`").alias("_id"), host_of(url).alias("host"), path_of(url).alias("path"))
-    model = model or train_url_model(rows)
-
-    @F.pandas_udf("double")
-    def unwanted(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([model.unwanted(h, p) for h, p in zip(hosts, paths, strict=True)], dtype=float)
-
-    by_host = bounded_broadcast(durable(_rules_by_host(rows.select("host").distinct(), rules)))
+    addresses = durable(rows.select("host", "path").distinct())
+    odds = durable((model or train_url_model(addresses)).odds(addresses))
+    by_host = bounded_broadcast(durable(_rules_by_host(addresses.select("host").distinct(), rules)))
     fitting = F.element_at(F.filter("rules", lambda r: F.col("path").startswith(r["path"])), 1)
-    return (rows.withColumn("_odds", unwanted("host", "path")).join(by_host, "host", "left")
+    return (rows.join(bounded_broadcast(odds), ["host", "path"], "left").join(by_host, "host", "left")
             .withColumn("_rule", F.when(F.exists("rules", lambda r: F.col("path").startswith(r["path"])), fitting))
             .select(F.col("_id").alias(id_col), "host", "path", F.col("_rule.rule").alias("rule"),
-                    F.coalesce("_rule.verdict", F.when(F.col("_odds") > 0, "block").otherwise("allow")).alias("verdict")))
+                    F.coalesce("_rule.verdict", F.when(F.col("odds") > 0, "block").otherwise("allow")).alias("verdict")))

@@ -274,6 +274,16 @@ def test_url_rules_and_classifier(spark):
     assert url_filters.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_every_address_of_a_host_teaches_the_classifier(spark):
+    """``zorbly`` is a made-up word that only the later paths of one busy host show beside an unwanted word."""
+    urls = ["http://zorbly.example.com/", "http://zorblyzorbly.example.com/", "http://plain.example.com/"]
+    urls += ["http://busy.example.com/a"] + [f"http://busy.example.com/{p}/{i}" for i in range(40) for p in ("casino/zorbly", "plain/page")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame([], "rule string, verdict string")
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(pages, rules).collect()}
+    assert [got[i] for i in range(3)] == ["block", "block", "allow"]
+
+
 def test_fingerprints(spark):
     text = prose(11, 900)
     words = text.split()
