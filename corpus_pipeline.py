@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the tokenised documents with their places in training sequences."""
-    return pack_pieces(token_pieces(docs, default_tokenizer()))
+    """Pieces of the tokenised documents, token ids included, with their places in training sequences."""
+    return pack_pieces(token_pieces(docs, default_tokenizer(), with_ids=True))
 
 
 STAGES = [

@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kestrel.llm.common import durable
+from kestrel.operators.joins import bounded_broadcast
+from kestrel.session import work_folder
+from kestrel.sources.store import materialise
 
 SEQUENCE_TOKENS = 4096
 ISLAND_PIECES = 5_000
 _KNOWN_WORDS = 1_000_000
+_BATCH_TOKENS = 1_000_000
 
 
 class _WordTokens(dict):
@@ -78,9 +82,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids
     end = np.array([end_id], "<u4").tobytes()
 
+    def batch(keys: pa.Array, at: list[int], rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        numbers = np.array(rows, np.int64).reshape(-1, 4)
+        columns = [keys.take(pa.array(at, pa.int64())), pa.array(numbers[:, 0].astype(np.int32)),
+                   *[pa.array(numbers[:, c]) for c in (1, 2, 3)]]
+        names = ["id", "piece", "start", "length", "ids_crc32"]
+        if with_ids:
+            columns.append(pa.array(ids, pa.list_(pa.int64())))
+            names.append("ids")
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            at, rows, ids = [], [], []
+            at, rows, ids, held = [], [], [], 0
             for i, text in enumerate(part.column("text")):
                 data = token_ids(text.as_py(), tokenizer_path) + end
                 for k, begin in enumerate(range(0, len(data), 4 * capacity)):
@@ -89,14 +103,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
                     rows.append((k, begin // 4, len(piece) // 4, zlib.crc32(piece)))
                     if with_ids:
                         ids.append(np.frombuffer(piece, "<u4").astype(np.int64))
-            numbers = np.array(rows, np.int64).reshape(-1, 4)
-            columns = [part.column("id").take(pa.array(at, pa.int64())), pa.array(numbers[:, 0].astype(np.int32)),
-                       *[pa.array(numbers[:, c]) for c in (1, 2, 3)]]
-            names = ["id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int64())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+                        held += len(piece) // 4
+                        if held >= _BATCH_TOKENS:
+                            yield batch(part.column("id"), at, rows, ids)
+                            at, rows, ids, held = [], [], [], 0
+            yield batch(part.column("id"), at, rows, ids)
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     return texts.mapInArrow(batches, schema).withColumnRenamed("id", id_col)
@@ -195,28 +206,27 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, island_piece
     No sequence holds more than ``capacity`` tokens and its pieces follow each
     other without gaps. A piece as long as a sequence is one by itself. The
     others are dealt at random to islands of about ``island_pieces`` rows, so
-    neither repeated rows nor the size of the table make a large task. An empty
-    table gives no rows.
+    neither repeated rows nor the size of the table make a large task. Islands get
+    row numbers and lengths only; other columns, such as the token ids, are joined
+    to the places found. An empty table gives no rows.
     """
-    numbered = durable(pieces).withColumn("_row", F.monotonically_increasing_id())
+    numbered = materialise(pieces.withColumn("_row", F.monotonically_increasing_id()), work_folder(pieces.sparkSession, "pieces"))
     full = numbered.where(F.col("length") >= capacity).select(
         *pieces.columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     rest = numbered.where(F.col("length") < capacity)
     islands = max(1, round(rest.count() / island_pieces))
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_island").sort_values("_row", ignore_index=True)
+        rows = rows.sort_values("_row", ignore_index=True)
         bins = pack(rows["length"].tolist(), capacity, seed=int(key[0]))
-        order = np.array([i for b in bins for i in b])
-        rows = rows.iloc[order]
+        rows = rows.iloc[[i for b in bins for i in b]]
         number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
         ends = rows["length"].groupby(number).cumsum()
-        return rows.assign(sequence_id=(int(key[0]) << 32) + number, offset=ends - rows["length"])
+        return pd.DataFrame({"_row": rows["_row"], "sequence_id": (int(key[0]) << 32) + number, "offset": ends - rows["length"]})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields)
-    dealt = rest.withColumn("_island", F.pmod(F.xxhash64("_row"), F.lit(islands)))
-    done = dealt.groupBy("_island").applyInPandas(packed, f"{fields}, sequence_id bigint, offset bigint")
-    return full.unionByName(done.select(*full.columns))
+    dealt = rest.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(islands)).alias("_island"))
+    places = durable(dealt.groupBy("_island").applyInPandas(packed, "_row bigint, sequence_id bigint, offset bigint"))
+    return full.unionByName(rest.join(bounded_broadcast(places), "_row").select(*full.columns))
 
 
 def default_tokenizer() -> str:

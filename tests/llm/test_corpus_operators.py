@@ -323,6 +323,9 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert 60 not in {r.doc_id for r in packed.collect()}
+    end, text_of = np.array([1], "<u4").tobytes(), {i: t for i, t, *_ in texts}
+    for r in packed.collect():
+        assert np.array(r.ids, "<u4").tobytes() == packing.token_ids(text_of[r.doc_id], packing.default_tokenizer()) + end
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
