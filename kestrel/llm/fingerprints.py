@@ -2,7 +2,8 @@
 
 A rolling hash over the last few bytes cuts a text into chunks where its value
 ends in ones, so an edit moves only the cuts near it. Every chunk gives one
-character. A fingerprint has two signatures, for a block size that suits the
+character. Repetitive texts have such places nowhere or in every line, so the
+length of a chunk has bounds on both sides; every part of a text then counts. A fingerprint has two signatures, for a block size that suits the
 text's length and for twice that size, so texts of somewhat different length
 can still be compared.
 """
@@ -10,6 +11,7 @@ can still be compared.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -30,17 +32,23 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 
 def _signature(data: bytes, rolled: np.ndarray, block: int) -> str:
-    """One character for each chunk; the last of ``SIGNATURE_CHARS`` stands for all that is left."""
-    cuts = (np.flatnonzero(rolled % block == block - 1)[:SIGNATURE_CHARS - 1] + 1).tolist()
-    begins, ends = [0, *cuts], [*cuts, len(data)]
-    return "".join(_ALPHABET[zlib.crc32(data[a:b]) & 63] for a, b in zip(begins, ends, strict=True) if a < b)
+    """One character for each chunk; chunks are a quarter to twice ``block`` long, only the last may be shorter."""
+    cuts = (np.flatnonzero(rolled % block == block - 1) + 1).tolist()
+    begin, found = 0, []
+    while begin < len(data):
+        at = bisect_left(cuts, begin + block // 4)
+        end = min(cuts[at] if at < len(cuts) else len(data), begin + 2 * block)
+        found.append(_ALPHABET[zlib.crc32(data[begin:end]) & 63])
+        begin = end
+    return "".join(found)
 
 
 def text_fingerprint(text: str | None) -> str:
     """``block:signature:signature of twice the block``; null counts as empty.
 
-    The block size is the smallest power of two that cuts the text into at most
-    ``SIGNATURE_CHARS`` chunks on average.
+    The block size is the smallest power of two, 4 at least, of which
+    ``SIGNATURE_CHARS`` cover the text. It depends on the length alone, so that
+    texts of like length can always be compared.
     """
     data = (text or "").encode("utf-8", "surrogatepass")
     block = 4

@@ -288,7 +288,9 @@ def test_fingerprints(spark):
     text = prose(11, 900)
     words = text.split()
     edited = " ".join([*words[:400], "something", "new", *words[402:]])
-    rows = [(text, text, 1.0, 1.0), (text, edited, 0.8, 0.999), (text, prose(12, 900), 0.0, 0.35), (None, "", 1.0, 1.0),
+    repeated = [line * (14_000 // len(line)) for line in ("the same line again\n", "one more line\n")]
+    rows = [(t, t[:7000] + prose(13, 1500)[:7000], 0.3, 0.7) for t in repeated]
+    rows += [(text, text, 1.0, 1.0), (text, edited, 0.8, 0.999), (text, prose(12, 900), 0.0, 0.35), (None, "", 1.0, 1.0),
             (text, "short", 0.0, 0.0), (text, text + " " + text, 0.3, 0.7), ("a" * 100_000, "b", 0.0, 0.0)]
     frame = spark.createDataFrame(rows, "a string, b string, lo double, hi double")
     found = frame.withColumn("l", fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b"))).collect()
