@@ -11,6 +11,8 @@ from kestrel.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 # White space that differs from one single space, so that clean text is left untouched quickly.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Runs of digits, letters a-z and all characters beyond ASCII.
+_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def durable(df: DataFrame) -> DataFrame:
@@ -37,3 +39,9 @@ def one_spaced(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of ``text`` as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def plain_words(text: Column) -> Column:
+    """The words of ``text`` without ASCII punctuation, A-Z lower-cased; none for null."""
+    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.regexp_extract_all(lower, F.lit(_PLAIN_WORD), F.lit(0))

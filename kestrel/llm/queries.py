@@ -10,6 +10,7 @@ from kestrel.llm.exact_copies import mark_exact_copies
 from kestrel.llm.mixing import document_sizes, mix_sources
 from kestrel.llm.near_copies import near_copy_groups
 from kestrel.llm.packing import default_tokenizer, pack_pieces, token_pieces
+from kestrel.llm.phrase_index import contamination
 from kestrel.llm.quality import quality_score, train_quality_model
 from kestrel.llm.repeats import remove_repeats
 from kestrel.llm.token_counts import count_tokens, default_pieces
@@ -77,3 +78,10 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, edge: edge - total)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), (F.size("spans") / 2).cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words and test items that it shares with the benchmark."""
+    shared = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return shared.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
