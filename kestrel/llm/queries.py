@@ -13,6 +13,7 @@ from kestrel.llm.packing import default_tokenizer, pack_pieces, token_pieces
 from kestrel.llm.phrase_index import contamination
 from kestrel.llm.quality import quality_score, train_quality_model
 from kestrel.llm.repeats import remove_repeats
+from kestrel.llm.resampling import resample
 from kestrel.llm.token_counts import count_tokens, default_pieces
 from kestrel.llm.url_filters import judge_urls
 from kestrel.sources.tables import read_table
@@ -85,3 +86,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return shared.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark's texts and its place in a quarter drawn by it."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
