@@ -24,8 +24,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def prose_weight(text: Column) -> Column:
-    """Share of small letters and spaces in ``text``, from 0.05 to 1: plain prose weighs most."""
-    rest = F.length(F.translate(text, "abcdefghijklmnopqrstuvwxyz ", ""))
+    """Share of letters and spaces in ``text``, from 0.05 to 1: plain prose of any script weighs most. Capitals do not count."""
+    rest = F.regexp_count(text, F.lit(r"[^\p{Ll}\p{Lo}\p{Lm}\p{M} ]"))
     return F.coalesce(F.greatest(F.lit(0.05), 1 - rest / F.greatest(F.length(text), F.lit(1))), F.lit(0.05))
 
 

@@ -33,7 +33,7 @@ from kestrel.operators.joins import bounded_broadcast
 
 WIDTH = 5
 PERCENT = 80
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 50_000
 
 
 class _WordHashes(dict):
@@ -273,11 +273,18 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
                  .select("token", F.coalesce("component", "hub").alias("hub_group")))
     # Only rows outside the group of their token's hub can join groups, so that group is never paired with itself.
     others = durable(member.join(hub_group, "token").where("group <> hub_group").drop("hub_group"))
-    # At the first token that two sets have in common, all tokens before it are missing in the other set.
-    x, y = others.alias("x"), member.alias("y")
-    across = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
-                     & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent))
-              .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+    # At the first token that two sets have in common, all tokens before it are missing in the other set. Two sets that
+    # both miss more than a certain share cannot link, so such rows are never paired: look-alikes just below the
+    # threshold have only them in common.
+    early = F.col("place") * (100 + percent) <= F.col("n") * (100 - percent)
+
+    def paired(left: DataFrame, right: DataFrame) -> DataFrame:
+        x, y = left.alias("x"), right.alias("y")
+        return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
+                       & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent))
+                .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
+
+    across = (paired(others.where(early), member).union(paired(others.where(~early), member.where(early)))
               .distinct().join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = durable(_verified(durable(across), sets, percent))
     return found if more.isEmpty() else connected_components(links.union(more))

@@ -28,8 +28,8 @@ from kestrel.sources.store import materialise
 
 SEQUENCE_TOKENS = 4096
 ISLAND_PIECES = 5_000
-_KNOWN_WORDS = 1_000_000
-_BATCH_TOKENS = 1_000_000
+_KNOWN_WORDS = 200_000
+_BATCH_TOKENS = 250_000
 
 
 class _WordTokens(dict):
@@ -42,11 +42,15 @@ class _WordTokens(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _KNOWN_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        if word[-1:] in (b".", b",") and word[:-1].isalpha():
+        if word in self.earlier:
+            ids = self.earlier[word]
+        elif word[-1:] in (b".", b",") and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]  # punctuation is split off words anyway
         else:
             text = word.decode("utf-8", "surrogatepass")

@@ -26,7 +26,7 @@ from kestrel.operators.ordering import global_positions
 from kestrel.session import work_folder
 from kestrel.sources.store import materialise
 
-SHARD_CONVERSATIONS = 4096
+SHARD_CONVERSATIONS = 512
 _NODES = ("shard bigint, at int, size int, depth bigint, node binary, parent binary, conv_id bigint, n_convs bigint, "
           "words bigint, ends string")
 

@@ -30,7 +30,8 @@ ORDINARY = ("about", "archive", "blog", "books", "city", "club", "data", "forum"
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _NAME = r"[\p{L}\p{Nl}\p{No}]+"
-_LONGEST_WORD = 24
+# Words are looked up by so many first letters.
+_KEY_LETTERS = 24
 # Examples that each listed word stands for, so that a few addresses do not outweigh the lists.
 _LISTED = 20
 
@@ -67,14 +68,15 @@ def _names(text: Column) -> Column:
 
 def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     """``name`` as its most probable words; an unknown word costs more the longer it is."""
+    lengths = {len(word) for word in counts}
     best, back = [0.0], [0]
+    unknown, since = -math.inf, 0  # the best split with an unknown word at its end, and where that word begins
     for end in range(1, len(name) + 1):
-        options = []
-        for begin in range(max(0, end - _LONGEST_WORD), end):
-            count = counts.get(name[begin:end])
-            cost = math.log(total / count) if count else math.log(total) + 2.5 * (end - begin)
-            options.append((best[begin] - cost, begin))
-        score, begin = max(options)
+        unknown, since = max((unknown, since), (best[-1] - math.log(total), end - 1))
+        unknown -= 2.5
+        known = [(best[end - n] - math.log(total / counts[word]), end - n)
+                 for n in lengths if n <= end and (word := name[end - n:end]) in counts]
+        score, begin = max([(unknown, since), *known])
         best.append(score)
         back.append(begin)
     found, end = [], len(name)
@@ -91,9 +93,10 @@ def _address_tokens(addresses: DataFrame, words: DataFrame, total: int) -> DataF
     """
     named = addresses.select("host", "path", F.explode(_names(F.concat_ws(" ", "host", F.lower("path")))).alias("name"))
     inside = F.expr(f"""array_distinct(flatten(transform(sequence(1, length(name)), b -> transform(
-        sequence(1, least({_LONGEST_WORD}, length(name) - b + 1)), n -> substring(name, b, n)))))""")
-    known = (named.select("name").distinct().select("name", F.explode(inside).alias("word"))
-             .join(bounded_broadcast(words), "word", "left").groupBy("name")
+        sequence(1, least({_KEY_LETTERS}, length(name) - b + 1)), n -> substring(name, b, n)))))""")
+    keyed = words.select("word", "n", F.substring("word", 1, _KEY_LETTERS).alias("key"))
+    parts = named.select("name").distinct().select("name", F.explode(inside).alias("part"))
+    known = (parts.join(bounded_broadcast(keyed), (F.col("part") == F.col("key")) & F.col("name").contains(F.col("word")), "left").groupBy("name")
              .agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known")))
 
     @F.pandas_udf("array<string>")
@@ -119,7 +122,7 @@ def train_url_model(addresses: DataFrame) -> UrlModel:
         [(w, _LISTED, 0) for w in UNWANTED] + [(w, 0, _LISTED) for w in ORDINARY], "token string, bad int, good int").coalesce(1)
     hyphenated = F.filter(F.split("host", r"\."), lambda label: label.contains("-"))
     apart = F.array_join(F.concat(hyphenated, F.array(F.lower("path"))), " ")
-    shown = addresses.select(F.explode(_names(apart)).alias("word")).where(F.length("word") <= _LONGEST_WORD)
+    shown = addresses.select(F.explode(_names(apart)).alias("word"))
     words = durable(shown.unionAll(listed.select("token")).groupBy("word").agg((10 * F.count("*")).alias("n")))
     total = words.agg(F.sum("n")).first()[0] + 1
 

@@ -333,3 +333,26 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == [c.split()[0] for c in DOCS.split(", ")]
     assert hashlib.sha256(b"").hexdigest() not in {r.text for r in docs.collect()}
+
+
+def test_names_of_any_length_are_split():
+    long = "donaudampfschifffahrtsgesellschaft"
+    counts = {"the": 50, long: 10, "blog": 20}
+    assert url_filters.split_name(f"the{long}blog", counts, 100) == ["the", long, "blog"]
+    assert url_filters.split_name("zzqblog", counts, 100) == ["zzq", "blog"]
+    assert url_filters.split_name("q" * 3000, counts, 100) == ["q" * 3000]
+
+
+def test_prose_of_every_script_weighs_alike(spark):
+    texts = ["plain words in a row", "простые слова подряд", "普通的文字", "НЕ! 12", None, ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.prose_weight(F.col("text")).alias("w")).collect()
+    assert [round(r.w, 2) for r in rows] == [1, 1, 1, 0.17, 0.05, 1]
+
+
+def test_many_look_alikes_below_the_threshold_are_not_paired(spark):
+    template = prose(21, 200).split()
+    rows = [(i, " ".join([*template, *(f"own{i}x{k}" for k in range(30))])) for i in range(3000)]
+    rows += [(5000, rows[7][1] + " more"), (5001, rows[2999][1] + " other")]
+    groups = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    joined = {r.doc_id: r.component_id for r in groups.where("doc_id <> component_id").collect()}
+    assert joined == {5000: 7, 5001: 2999}
