@@ -28,7 +28,7 @@ from kestrel.sources.store import materialise
 
 SEQUENCE_TOKENS = 4096
 ISLAND_PIECES = 5_000
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 400_000
 _BATCH_TOKENS = 250_000
 
 
