@@ -17,11 +17,13 @@ def register_add_name(spark: SparkSession, name: str = "addName") -> None:
 
 
 def register_avg_age(spark: SparkSession, name: str = "avgAge") -> None:
-    """Register ``avgAge(x)``: the mean of the non-null values, as double.
+    """Register ``avgAge(x)``: the mean of the non-null values.
 
     It is Spark's own ``avg`` under another name, so partial sums and counts
-    merge before the shuffle. Spark has no public way to name an aggregate
-    again; this uses the function registry of a classic session.
+    merge before the shuffle. ``avg`` adds up whole numbers as doubles, so very
+    large ones can give another last digit in another order; over decimals it
+    is exact. Spark has no public way to name an aggregate again; this uses the
+    function registry of a classic session.
     """
     registry = spark._jsparkSession.sessionState().functionRegistry()
     avg = spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier("avg")

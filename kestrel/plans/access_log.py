@@ -19,7 +19,7 @@ from kestrel.functions.time import utc_hour
 from kestrel.operators.aggregate import approx_distinct, count_by
 from kestrel.operators.joins import join_latest
 from kestrel.operators.layout import compact_write
-from kestrel.operators.ordering import top_k
+from kestrel.operators.ordering import running_sum, top_k
 from kestrel.operators.records import distinct_records
 from kestrel.session import work_folder
 from kestrel.sources.partition_sink import export_partitions, parquet_file_store
@@ -31,6 +31,10 @@ from kestrel.sources.tables import read_table
 ADDRESS_SKETCH_LG_K = 16
 # Silence after which a client's next request starts a new visit.
 VISIT_GAP_MINUTES = 30
+# Time within which several addresses count as using an account at once.
+SHARED_MINUTES = 10
+# Inverse of the rank error of response size quantiles.
+SIZE_ACCURACY = 1000
 LAST_ADDRESS = 2**32 - 1
 # Addresses are looked up in ranges network by network: 65,536 networks of this size.
 _NETWORK_SIZE = 2**16
@@ -216,3 +220,61 @@ def requests_by_range(log: DataFrame, ranges: DataFrame) -> DataFrame:
     return (found.withColumn("range", inside)
             .groupBy("range.owner_id", "range.first_ip", "range.last_ip")
             .agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("clients")))
+
+
+def traffic_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, distinct clients and bytes of every folder of every virtual host, subfolders included.
+
+    Requests are first added up by client and by the folder they lie in; only
+    these sums are then repeated for each folder above.
+    """
+    host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
+    folder = F.regexp_extract(F.substring_index("path", "?", 1), r"(?s)^.*/", 0)
+    reqs = with_ip_number(_requests(spark, data_dir, "host", "path", "client_ip", "bytes_sent"))
+    direct = (reqs.select(host.alias("host"), folder.alias("folder"), "ip_num", "bytes_sent").where("folder <> ''")
+              .groupBy("host", "folder", "ip_num").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes_sent").alias("bytes")))
+    parts = F.split("folder", "/")
+    sections = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
+    by_client = (direct.select("host", F.explode(sections).alias("section"), "ip_num", "requests", "bytes")
+                 .groupBy("host", "section", "ip_num").agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
+    return (by_client.groupBy("host", "section")
+            .agg(F.sum("requests").alias("requests"), F.count("ip_num").alias("clients"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str, minutes: int = SHARED_MINUTES) -> DataFrame:
+    """Customers whose account was used from several addresses within ``minutes``, with the most at once and when first.
+
+    A request makes its address active for ``minutes``. Only the beginnings and
+    ends of an address's activity are put in order and added up, in ranges of
+    time, so even an account with very many requests is no task of its own.
+    """
+    span = minutes * 60_000_000
+    reqs = with_ip_number(_requests(spark, data_dir, "client_ip", "user_id", "ts")).where("ip_num is not null and user_id is not null")
+    at = F.unix_micros("ts")
+    # Requests in one slot as long as the span keep their address active without a break.
+    slots = (reqs.groupBy("user_id", "ip_num", (at - F.pmod(at, F.lit(span))).alias("slot"))
+             .agg(F.min(at).alias("begins"), (F.max(at) + span).alias("ends")))
+    by_time = Window.partitionBy("user_id", "ip_num").orderBy("slot")
+    joined = slots.select("user_id", "begins", "ends", F.lag("ends").over(by_time).alias("before"), F.lead("begins").over(by_time).alias("after"))
+    edges = joined.select("user_id", F.explode(F.array(
+        F.struct(F.col("begins").alias("at"), F.when(F.col("begins") <= F.col("before"), 0).otherwise(1).alias("change")),
+        F.struct(F.col("ends").alias("at"), F.when(F.col("after") <= F.col("ends"), 0).otherwise(-1).alias("change")))).alias("edge"))
+    changes = edges.where("edge.change <> 0").groupBy("user_id", F.col("edge.at").alias("at")).agg(F.sum("edge.change").alias("change"))
+    most = F.max(F.struct("addresses", (-F.col("at")).alias("earlier")))
+    return (running_sum(changes, "change", ["at"], ["user_id"], "addresses").groupBy("user_id").agg(most.alias("most"))
+            .where("most.addresses >= 2")
+            .select("user_id", F.col("most.addresses").alias("addresses"), F.timestamp_micros(-F.col("most.earlier")).alias("reached_at")))
+
+
+def response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile of known response sizes per virtual host and UTC day.
+
+    Every task sends a sketch of each group. The share of smaller responses is
+    right to within ``1 / SIZE_ACCURACY``.
+    """
+    host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    sizes = _requests(spark, data_dir, "host", "ts", "bytes_sent").where("bytes_sent is not null")
+    return (sizes.groupBy(host.alias("host"), day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.percentile_approx("bytes_sent", [0.5, 0.95, 0.99], SIZE_ACCURACY).alias("p"))
+            .select("host", "day", "requests", *[F.col("p")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))]))

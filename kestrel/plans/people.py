@@ -9,6 +9,9 @@ from kestrel.functions.text import composed, jvm_concat
 from kestrel.operators.aggregate import exact_mean, group_rows
 from kestrel.operators.layout import contiguous_slices, gather, modulo_slots
 from kestrel.operators.ordering import global_positions
+from kestrel.operators.records import distinct_records, valid_orders
+from kestrel.session import work_folder
+from kestrel.sources.store import materialise
 from kestrel.sources.tables import read_table
 
 # The declared user schema the customer table is conformed to: name, then age.
@@ -70,16 +73,49 @@ def mean_age_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_mean(_people(spark, data_dir).select("age"), "age")
 
 
+def person_name(name: F.Column) -> F.Column:
+    """``name`` in lower case, in composed Unicode form and without surplus spaces.
+
+    Only names beyond ASCII need composing, which runs in Python.
+    """
+    small = F.lower(name)
+    foreign = composed(F.when(~small.rlike(r"^[\x00-\x7F]*\z"), small))
+    return F.trim(F.regexp_replace(F.coalesce(foreign, small), " +", " "))
+
+
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who are probably one person: their whole rows grouped by age and simplified name.
 
-    Names are compared in lower case, in composed Unicode form and without
-    surplus spaces. Only names that occur more than once are gathered.
+    Names are compared as :func:`person_name` gives them. Names are counted
+    first, so that only rows of names that occur more than once are gathered.
     """
     people = _people(spark, data_dir)
-    name = F.trim(F.regexp_replace(composed(F.lower("name")), " +", " "))
-    keyed = (people.where(F.col("name").isNotNull() & F.col("age").isNotNull())
-             .select(F.struct(name.alias("name_key"), "age").alias("person"), *[F.col(c) for c in people.columns]))
-    groups = group_rows(keyed, "person", "members", people.columns).where(F.size("members") > 1)
+    rows = people.where(F.col("name").isNotNull() & F.col("age").isNotNull())
+    keyed = materialise(rows.select(F.struct(person_name(F.col("name")).alias("name_key"), "age").alias("person"), *people.columns),
+                        work_folder(spark, "named_customers"))
+    repeated = keyed.groupBy("person").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("person")
+    groups = group_rows(keyed.join(repeated, "person", "left_semi"), "person", "members", people.columns)
     return groups.select("person.name_key", "person.age", F.size("members").cast("bigint").alias("n"),
                          F.array_sort("members").alias("members"))
+
+
+def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person with all ids of theirs, and the orders and requests of these ids together.
+
+    Customers are one person as in :func:`duplicate_customers`; one without a name
+    or age stands alone. Activity is added up per customer before it meets them.
+    """
+    orders = (valid_orders(read_table(spark, data_dir, "order_messages")).groupBy(F.col("msg_key").alias("customer"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount").cast("bigint")).alias("quantity"), F.max("kafka_ts").alias("ordered_at")))
+    requests = (distinct_records(read_table(spark, data_dir, "access_log").where("user_id is not null").select("request_id", "user_id", "ts"), ["request_id"])
+                .groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("requests"), F.max("ts").alias("asked_at")))
+    known = F.col("name").isNotNull() & F.col("age").isNotNull()
+    customers = _people(spark, data_dir).select("id", F.col("id").cast("string").alias("customer"), F.when(known, person_name(F.col("name"))).alias("name_key"),
+                                                F.when(known, F.col("age")).alias("age_key"), F.when(~known, F.col("id")).alias("alone"))
+    active = customers.join(orders, "customer", "left").join(requests, "id", "left")
+    ids = F.array_sort("ids")
+    return (active.groupBy("name_key", "age_key", "alone")
+            .agg(F.collect_list("id").alias("ids"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "quantity", "requests")],
+                 F.max(F.greatest("ordered_at", "asked_at")).alias("last_active"))
+            .select(F.array_min("ids").alias("id"), F.slice(ids, F.lit(2), F.size("ids")).alias("merged_ids"),
+                    "orders", "quantity", "requests", "last_active"))

@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.operators.records import distinct_records
 from kestrel.session import work_folder
+from kestrel.sources.manifest_sink import FORMAT, read_committed, register_manifest_sink
 from kestrel.sources.tables import SCHEMAS, read_table
 from kestrel.streaming import jobs
 from kestrel.streaming.sinks import latest_rows, read_batches
@@ -21,6 +24,8 @@ from kestrel.streaming.sources import table_stream
 WINDOW_COLS = ["window_start", "window_end", "word", "n"]
 # Allowed event-time lateness before a record is dropped from the event-time windows.
 DEFAULT_LATENESS = "1 hour"
+_ANSWERS = ("request_id bigint, answer struct<kafka_ts: timestamp, topic: string, kafka_partition: int, kafka_offset: bigint, "
+            "amount: int>")
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -126,3 +131,30 @@ def decoded_records(messages: DataFrame) -> DataFrame:
     cp, out = _folders(spark, "decoded_records")
     jobs.run_to_end(jobs.distinct_records_stream(messages, out, cp))
     return spark.read.schema(messages.schema).parquet(out)
+
+
+def checkout_orders(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Every checkout with the first order that its customer sent within half an hour, nulls where there is none."""
+    cp, out = _folders(spark, "checkout_orders")
+    jobs.run_to_end(jobs.answered_checkouts(table_stream(spark, data_dir, "access_log", max_files),
+                                            table_stream(spark, data_dir, "order_messages", max_files), out, cp))
+    answers = spark.read.schema(_ANSWERS).parquet(out).groupBy("request_id").agg(F.min("answer").alias("answer"))
+    asked = distinct_records(jobs.checkouts(read_table(spark, data_dir, "access_log").select("request_id", "user_id", "ts", "path")), ["request_id"])
+    return asked.join(answers, "request_id", "left").select(
+        "request_id", "user_id", "ts", *[f"answer.{c}" for c in (*jobs.KEY_COLS, "kafka_ts", "amount")])
+
+
+def device_sessions(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Each device's sessions, separated by half an hour without a record, that were over a day before the stream's end."""
+    cp, out = _folders(spark, "device_sessions")
+    jobs.run_to_end(jobs.device_sessions(table_stream(spark, data_dir, "word_messages", max_files), out, cp))
+    return spark.read.schema("msg_key string, session_start timestamp, session_end timestamp, records bigint").parquet(out)
+
+
+def order_archive(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Each distinct order record once, stored through the sink that commits a batch with one manifest."""
+    cp, out = _folders(spark, "order_archive")
+    register_manifest_sink(spark)
+    records = jobs.distinct_stream(table_stream(spark, data_dir, "order_messages", max_files))
+    jobs.run_to_end(records.writeStream.format(FORMAT).option("path", out).option("checkpointLocation", cp).trigger(**jobs.AVAILABLE_NOW).start())
+    return read_committed(spark, out, SCHEMAS["order_messages"])

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import code_points
+from kestrel.functions.text import words as split_words
 from kestrel.operators.aggregate import approx_distinct, word_count, word_occurrences
 from kestrel.operators.layout import rebalance
 from kestrel.operators.ordering import global_positions, top_k
 from kestrel.session import work_folder
+from kestrel.sources.store import materialise
 from kestrel.sources.tables import read_table
 from kestrel.sources.text import read_lines, with_byte_offsets
 
@@ -24,6 +26,11 @@ from kestrel.sources.text import read_lines, with_byte_offsets
 VOCABULARY_SKETCH_LG_K = 16
 # Lines summed together when byte offsets are computed.
 OFFSET_BLOCK_LINES = 10_000
+# Phrases are counted by sketches in so many groups, so that merging them is spread over tasks.
+_PHRASE_GROUPS = 64
+# Phrases a sketch keeps: its counts are off by at most 3.5 / 131,072 of what it has seen, or 0.0027%.
+_PHRASES_TRACKED = 131_072
+_PHRASES_PER_GROUP = 10_000
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +141,23 @@ def file_keyword_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     weight = F.col("n") * F.log(F.lit(n_files) / F.col("files"))
     return counts.join(files, "word").select("file_name", "word", "n", "files", weight.alias("weight"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str, share: float = 0.00015) -> DataFrame:
+    """Pairs of neighbouring words that make up at least ``share`` of all pairs, with their estimated number.
+
+    Counted in bounded memory, however many different pairs there are. A number is
+    off by at most 0.003% of all pairs, so a pair within that distance of ``share``
+    may be missing or present.
+    """
+    words = F.col("words")
+    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.get(words, i - 1), F.get(words, i)))
+    phrases = (_lines(spark, data_dir).select(split_words("line").alias("words")).where(F.size("words") > 1)
+               .select(F.explode(pairs).alias("phrase")))
+    group = F.pmod(F.xxhash64("phrase"), F.lit(_PHRASE_GROUPS))
+    counted = materialise(phrases.groupBy(group.alias("part")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.expr(f"approx_top_k(phrase, {_PHRASES_PER_GROUP}, {_PHRASES_TRACKED})").alias("top")),
+        work_folder(spark, "phrases"))
+    least = (counted.agg(F.sum("pairs")).first()[0] or 0) * share
+    found = counted.select(F.explode("top").alias("found")).select("found.item", F.col("found.count").alias("n_est")).where(F.col("n_est") >= least)
+    return found.select(F.substring_index("item", " ", 1).alias("first_word"), F.substring_index("item", " ", -1).alias("second_word"), "n_est")

@@ -269,6 +269,57 @@ def order_total(orders: DataFrame, store: CounterStore, stream_id: str, rejects:
     return _start(records.writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
+def answered_checkouts(requests: DataFrame, orders: DataFrame, sink: str, checkpoint: str, minutes: int = 30,
+                       lateness: str | None = "2 days", trigger: dict | None = None) -> StreamingQuery:
+    """Match checkout requests with the orders that their customer sends in the next ``minutes``, appended to Parquet.
+
+    ``requests`` has the columns of the access log; a checkout is one with a
+    customer and the path ``/checkout``. Customers match when the order's key is
+    their id as text. Every request and record counts once, however often it is
+    delivered. Writes ``request_id`` and ``answer``, a struct of the order's
+    ``kafka_ts``, id and amount, for each order of the time.
+
+    Both streams are cut into slots of ``minutes``, so a busy customer's events
+    meet only those of the same and the next slot. Events that come more than
+    ``lateness`` after newer ones of both streams are dropped, and so is their
+    state; None keeps everything for the life of the query.
+    """
+    span = minutes * 60_000_000
+    if lateness:
+        requests, orders = requests.withWatermark("ts", lateness), orders.withWatermark("kafka_ts", lateness)
+    slot = F.floor(F.unix_micros("ts") / span)
+    asked = (checkouts(requests).dropDuplicates(["request_id"])
+             .select("request_id", "ts", F.col("user_id").cast("string").alias("customer"), F.explode(F.array(slot, slot + 1)).alias("slot")))
+    sent = (distinct_stream(orders).withColumn("amount", parse_int32("value")).where("amount is not null and msg_key is not null")
+            .select(F.col("msg_key").alias("customer"), F.floor(F.unix_micros("kafka_ts") / span).alias("slot"), "kafka_ts", *KEY_COLS, "amount"))
+    in_time = F.expr(f"kafka_ts >= ts and kafka_ts <= ts + interval {minutes} minutes")
+    a, b = asked.alias("a"), sent.alias("b")
+    matched = (a.join(b, (F.col("a.customer") == F.col("b.customer")) & (F.col("a.slot") == F.col("b.slot")) & in_time)
+               .select("request_id", F.struct("kafka_ts", *KEY_COLS, "amount").alias("answer")))
+    return _start(matched.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, trigger)
+
+
+def checkouts(requests: DataFrame) -> DataFrame:
+    """The requests of known customers for the page ``/checkout``."""
+    return requests.where((F.substring_index("path", "?", 1) == "/checkout") & F.col("user_id").isNotNull())
+
+
+def device_sessions(messages: DataFrame, sink: str, checkpoint: str, gap: str = "30 minutes", lateness: str = "1 day",
+                    trigger: dict | None = None, local_dedup: bool = False) -> StreamingQuery:
+    """Sessions of each device: records no further than ``gap`` apart, by broker time, appended once they are over.
+
+    A session that spans batches is merged in state. It is over when the newest
+    record of the stream is ``lateness`` past its end; records that late are
+    dropped. Writes ``msg_key, session_start, session_end`` (the last record plus
+    ``gap``) and ``records``. Records without a key belong to no device.
+    """
+    records = distinct_stream(messages.withWatermark("kafka_ts", lateness), local_dedup=local_dedup)
+    sessions = (records.where(F.col("msg_key").isNotNull()).groupBy("msg_key", F.session_window("kafka_ts", gap).alias("w"))
+                .agg(F.count(F.lit(1)).alias("records"))
+                .select("msg_key", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "records"))
+    return _start(sessions.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query with an ``availableNow`` trigger to finish; raise its error if it failed."""
     query.awaitTermination()

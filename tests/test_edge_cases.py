@@ -1,6 +1,7 @@
 """Cases at the edges of the sources, streams and aggregates."""
 
 import sqlite3
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from kestrel.functions.json_users import parse_user
 from kestrel.functions.sql_functions import register_avg_age
 from kestrel.functions.text import words
 from kestrel.operators.aggregate import exact_mean
-from kestrel.plans import rules, streams
+from kestrel.plans import access_log, rules, streams
+from kestrel.plans import words as plan_words
 from kestrel.sources.json_lines import append_json_users
-from kestrel.sources.tables import SCHEMAS
+from kestrel.sources.tables import SCHEMAS, read_table
 from kestrel.sources.text import read_lines_with_offsets
 from kestrel.streaming import jobs
 from kestrel.streaming.counter import CounterStore, ReusedStreamId
@@ -112,3 +114,29 @@ def test_a_new_checkpoint_with_an_old_stream_id_is_refused(spark, data_root, scr
         run("second")
     with pytest.raises(ReusedStreamId):
         store.apply("orders", 9, 1, 3, "other")
+
+
+def test_frequent_phrases_within_bound(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    exact = Counter()
+    for r in read_table(spark, data_dir, "text_lines").select("line").collect():
+        words = [w for w in r.line.split(" ") if w]
+        exact.update(zip(words, words[1:]))
+    n = sum(exact.values())
+    got = {(r.first_word, r.second_word): r.n_est for r in plan_words.frequent_phrases(spark, data_dir, share=0.001).collect()}
+    assert {p for p, c in exact.items() if c >= 0.0011 * n} <= set(got) <= {p for p, c in exact.items() if c >= 0.0009 * n}
+    assert all(abs(exact[p] - c) <= 0.00005 * n for p, c in got.items())
+
+
+def test_response_size_quantiles_within_bound(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    sizes = {}
+    for r in (read_table(spark, data_dir, "access_log").dropDuplicates(["request_id"]).where("bytes_sent is not null")
+              .selectExpr("lower(host) as host", "date(ts) as day", "bytes_sent").collect()):
+        sizes.setdefault((r.host, r.day), []).append(r.bytes_sent)
+    got = access_log.response_size_quantiles(spark, data_dir).collect()
+    assert {(r.host, r.day): r.requests for r in got} == {k: len(v) for k, v in sizes.items()}
+    for r in got:
+        own = sizes[r.host, r.day]
+        for share, size in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert size in own and sum(s < size for s in own) <= (share + 0.005) * len(own) and sum(s <= size for s in own) >= (share - 0.005) * len(own)
