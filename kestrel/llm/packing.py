@@ -4,7 +4,9 @@ A solution is a set of bins. Crossover copies well-filled bins of one solution
 whole into another, removes the bins that now hold a document twice, and puts
 their other documents back where they fit best. Documents are dealt to islands,
 each small enough for one task; in an island several populations evolve apart
-and pass their best solution on to each other.
+and pass their best solution on to each other. Between islands, the under-filled
+bins of each island's best solution migrate: they meet those of other islands
+and take part in the search there, so room left over all islands is used too.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,8 @@ SEQUENCE_TOKENS = 4096
 ISLAND_PIECES = 5_000
 _KNOWN_WORDS = 400_000
 _BATCH_TOKENS = 250_000
+# Bins with less room than this part of a sequence are not searched again.
+_SLIVER = 64
 
 
 class _WordTokens(dict):
@@ -163,18 +168,20 @@ def _cost(bins: Bins, lengths: list[int]) -> tuple[int, float]:
 
 
 def pack(lengths: list[int], capacity: int, seed: int = 0, islands: int = 3, population: int = 3,
-         epochs: int = 3, crossovers: int = 4) -> Bins:
+         epochs: int = 3, crossovers: int = 4, elite: Bins | None = None) -> Bins:
     """Indices of ``lengths`` in as few bins of ``capacity`` as the search finds.
 
-    The search starts from best-fit orders and stops early at the lower bound.
-    The same input always gives the same bins.
+    The search starts from best-fit orders and from ``elite``, a solution found
+    before, and stops early at the lower bound. It never returns more bins than
+    ``elite`` has. The same input always gives the same bins.
     """
     if not lengths:
         return []
     rng = np.random.default_rng(seed)
     bound = -(-sum(lengths) // capacity)
     falling = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
-    best = _best_fit([], falling, lengths, capacity)
+    first = _best_fit([], falling, lengths, capacity)
+    best = min([first, elite] if elite else [first], key=lambda b: _cost(b, lengths))
     if len(best) == bound:
         return best
 
@@ -183,6 +190,8 @@ def pack(lengths: list[int], capacity: int, seed: int = 0, islands: int = 3, pop
         return _best_fit([], np.argsort(-blurred, kind="stable").tolist(), lengths, capacity)
 
     groups = [[best, *(start() for _ in range(population - 1))] for _ in range(islands)]
+    if elite:
+        groups[-1][-1] = first if best is elite else elite
     costs = [[_cost(b, lengths) for b in g] for g in groups]
 
     def settle(k: int, child: Bins) -> None:
@@ -204,6 +213,50 @@ def pack(lengths: list[int], capacity: int, seed: int = 0, islands: int = 3, pop
     return best
 
 
+def _pack_islands(dealt: DataFrame, capacity: int) -> DataFrame:
+    """Places of the rows ``_row, length, sequence_id`` of every ``_island``, each island packed by one task.
+
+    Rows that share a ``sequence_id`` come as a bin of an earlier solution. ``_open``
+    marks the bins that have room left for more than a sliver.
+    """
+
+    def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_row", ignore_index=True)
+        earlier = [b.tolist() for b in rows.groupby("sequence_id").indices.values()]
+        bins = pack(rows["length"].tolist(), capacity, seed=int(key[0]), elite=earlier or None)
+        rows = rows.iloc[[i for b in bins for i in b]]
+        number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
+        by_bin = rows["length"].groupby(number)
+        return pd.DataFrame({"_row": rows["_row"], "length": rows["length"], "sequence_id": (int(key[0]) << 32) + number,
+                             "offset": by_bin.cumsum() - rows["length"],
+                             "_open": capacity - by_bin.transform("sum") > capacity // _SLIVER})
+
+    return durable(dealt.groupBy("_island").applyInPandas(
+        packed, "_row bigint, length bigint, sequence_id bigint, offset bigint, _open boolean"))
+
+
+def _places(rows: DataFrame, capacity: int, island_pieces: int) -> DataFrame:
+    """``_row, sequence_id, offset`` for rows of ``_row, length``, packed in islands that pass on their open bins.
+
+    Whole bins move, to fewer islands each time, until one island has seen all that
+    are left or moving them saves no bin. An island keeps few open bins as a rule, so
+    what moves is a small part of the rows and shrinks each time.
+    """
+    islands, first_island, moved, placed = max(1, round(rows.count() / island_pieces)), 0, None, []
+    dealt_by, rows = "_row", rows.withColumn("sequence_id", F.lit(None).cast("long"))
+    while True:
+        island = F.pmod(F.xxhash64(dealt_by), F.lit(islands)) + first_island
+        found = _pack_islands(rows.withColumn("_island", island), capacity)
+        first_of_bin = F.col("offset") == 0
+        left, bins, open_bins = found.agg(
+            F.count_if("_open"), F.count_if(first_of_bin), F.count_if(first_of_bin & F.col("_open"))).first()
+        if islands == 1 or left == 0 or bins == moved:
+            return reduce(DataFrame.unionByName, [*placed, found]).select("_row", "sequence_id", "offset")
+        placed.append(found.where("not _open"))
+        first_island, islands, moved = first_island + islands, max(1, round(left / island_pieces)), open_bins
+        dealt_by, rows = "sequence_id", found.where("_open").select("_row", "length", "sequence_id")
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, island_pieces: int = ISLAND_PIECES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; ``length`` says how many tokens each takes.
 
@@ -218,18 +271,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, island_piece
     full = numbered.where(F.col("length") >= capacity).select(
         *pieces.columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     rest = numbered.where(F.col("length") < capacity)
-    islands = max(1, round(rest.count() / island_pieces))
-
-    def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_row", ignore_index=True)
-        bins = pack(rows["length"].tolist(), capacity, seed=int(key[0]))
-        rows = rows.iloc[[i for b in bins for i in b]]
-        number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
-        ends = rows["length"].groupby(number).cumsum()
-        return pd.DataFrame({"_row": rows["_row"], "sequence_id": (int(key[0]) << 32) + number, "offset": ends - rows["length"]})
-
-    dealt = rest.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(islands)).alias("_island"))
-    places = durable(dealt.groupBy("_island").applyInPandas(packed, "_row bigint, sequence_id bigint, offset bigint"))
+    places = _places(rest.select("_row", "length"), capacity, island_pieces)
     return full.unionByName(rest.join(bounded_broadcast(places), "_row").select(*full.columns))
 
 

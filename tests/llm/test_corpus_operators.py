@@ -210,6 +210,34 @@ def test_search_packs_no_worse_than_best_fit():
     assert bins == packing.pack(lengths, 100) and packing.pack([], 100) == []
 
 
+def test_search_keeps_or_betters_an_earlier_solution():
+    lengths = [50, 30, 20, 45, 35, 20, 40, 40, 20]
+    perfect = [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+    assert len(packing.pack(lengths, 100, elite=perfect)) == 3
+    assert len(packing.pack(lengths, 100, elite=[[i] for i in range(9)])) <= 4
+
+
+def test_open_bins_migrate_between_islands(spark):
+    rng = random.Random(4)
+    lengths = [rng.choice((610, 340, 330, 270, 150, 90, 7)) for _ in range(3000)]
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id long, length long")
+    packed = packing.pack_pieces(pieces, 1000, island_pieces=60).collect()
+    assert sorted((r.doc_id, r.length) for r in packed) == list(enumerate(lengths))
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in sequences.values():
+        ends = list(itertools.accumulate(n for _, n in sorted(places)))
+        assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 1000
+    apart = sum(len(packing.pack(lengths[k::50], 1000)) for k in range(50))
+    assert len(sequences) <= 1.01 * len(packing.pack(lengths, 1000)) < apart
+
+
+def test_pieces_that_never_share_a_sequence(spark):
+    pieces = spark.range(300).selectExpr("id as doc_id", "600 + id as length")
+    assert packing.pack_pieces(pieces, 1000, island_pieces=30).select("sequence_id").distinct().count() == 300
+
+
 def test_quality_model_on_rows_not_learnt_from(spark, docs, nothing):
     def text(i):
         return prose(i, 60) + "." if i % 3 else prose(i, 60).upper().replace(" ", "!! ")
