@@ -16,6 +16,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from kestrel.sources.store import materialise
 
 SEQUENCE_TOKENS = 4096
 ISLAND_PIECES = 5_000
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 200_000
 _BATCH_TOKENS = 250_000
 # Bins with less room than this part of a sequence are not searched again.
 _SLIVER = 64
@@ -41,23 +42,24 @@ class _WordTokens(dict):
     """Token ids of words as little-endian 32-bit values, kept for the words seen lately.
 
     The tokenizer never joins text across white space, so a text's ids are
-    those of its words in a row.
+    those of its words in a row. ``folds_case`` tells that it lower-cases A-Z itself.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.earlier: dict[bytes, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
 
     def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in (b".", b",") and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]  # punctuation is split off words anyway
         if len(self) >= _KNOWN_WORDS:
             self.earlier = dict(self)
             self.clear()
-        if word in self.earlier:
-            ids = self.earlier[word]
-        elif word[-1:] in (b".", b",") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]  # punctuation is split off words anyway
-        else:
+        ids = self.earlier.pop(word, None)
+        if ids is None:
             text = word.decode("utf-8", "surrogatepass")
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
@@ -75,8 +77,8 @@ def _words_of(path: str) -> _WordTokens:
 
 def token_ids(text: str | None, tokenizer_path: str) -> bytes:
     """Ids of ``text`` as little-endian 32-bit values, by a word-level tokenizer that drops white space."""
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    return b"".join(map(_words_of(tokenizer_path).__getitem__, words))
+    known, data = _words_of(tokenizer_path), (text or "").encode("utf-8", "surrogatepass")
+    return b"".join(map(known.__getitem__, (data.lower() if known.folds_case else data).split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 1,

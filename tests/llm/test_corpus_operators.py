@@ -384,3 +384,13 @@ def test_many_look_alikes_below_the_threshold_are_not_paired(spark):
     groups = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     joined = {r.doc_id: r.component_id for r in groups.where("doc_id <> component_id").collect()}
     assert joined == {5000: 7, 5001: 2999}
+
+
+def test_token_ids_equal_those_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 20)  # so that words are forgotten and met again
+    monkeypatch.setattr(packing, "_loaded", {})
+    path = packing.default_tokenizer()
+    tokenizer = packing.Tokenizer.from_file(path)
+    for text in (prose(8, 400), prose(9, 90).title() + ", END. Don't. ÉCOLE, École. 12, ... ΣΑΣ İ K", "ab.,\n\tAB., ab..", ""):
+        want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert packing.token_ids(text, path) == want
