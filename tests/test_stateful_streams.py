@@ -60,6 +60,19 @@ def test_unusual_orders_equal_a_plain_loop(spark, scratch, cuts):
     assert expected and {(r.kafka_offset, r.amount, r.usual_max) for r in read_batches(spark, f"{scratch}/out").collect()} == expected
 
 
+def test_unusual_orders_of_many_customers_take_one_pass(spark, scratch):
+    """No Python call per customer: 60,000 made-up customers with four orders each, the last one unusual."""
+    rows = spark.range(240_000).selectExpr("'orders' as topic", "0 as kafka_partition", "id as kafka_offset", "cast(id % 60000 as string) as msg_key",
+                                           "if(id >= 180000, '50', '2') as value", "timestamp_seconds(1700000000 + id) as kafka_ts")
+    for part in (rows.where("kafka_offset < 100000"), rows.where("kafka_offset >= 100000")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    query = stateful.unusual_orders(orders_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp")
+    jobs.run_to_end(query)
+    assert not any("transformWithState" in o.operatorName for p in query.recentProgress for o in p.stateOperators)
+    found = read_batches(spark, f"{scratch}/out")
+    assert found.count() == 60_000 and found.where("amount = 50 and usual_max = 2 and kafka_offset >= 180000").count() == 60_000
+
+
 def test_checkouts_meet_orders_of_other_batches(spark, scratch):
     def request(number, user, minute, path="/checkout?a=1"):
         at = T0 + dt.timedelta(minutes=minute)
