@@ -89,6 +89,27 @@ def test_checkouts_meet_orders_of_other_batches(spark, scratch):
     assert got == [(1, 5), (2, 5), (2, 6), (3, 9)]
 
 
+def test_busy_customers_checkouts_keep_few_orders(spark, scratch):
+    """300 made-up checkouts and 600 orders of one customer in half an hour: a row or two per checkout, not one per pair."""
+    requests = [(i, T0 + dt.timedelta(seconds=3 * i), "1.2.3.4", 7, "h", "GET", "/checkout", 200, 1, None) for i in range(300)]
+    spark.createDataFrame(requests, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch}/log")
+    write_file(f"{scratch}/orders", 0, [order(i, str(i), "7", 2 * i + 1) for i in range(600)][::-1], ORDER_TYPES)
+    stream = parquet_stream(spark, f"{scratch}/log", SCHEMAS["access_log"], glob="*.parquet")
+    jobs.run_to_end(jobs.answered_checkouts(stream, orders_stream(spark, f"{scratch}/orders"), f"{scratch}/out", f"{scratch}/cp"))
+    answers = spark.read.parquet(f"{scratch}/out")
+    assert answers.count() <= 600
+    got = {r.request_id: r.a.amount for r in answers.groupBy("request_id").agg(F.min("answer").alias("a")).collect()}
+    assert got == {i: 3 * i // 2 for i in range(300)}
+
+
+@pytest.mark.parametrize("rows", [1, 7, 10_000])
+def test_first_answers_do_not_depend_on_rows_held(spark, rows):
+    made = spark.range(0, 3000, 1, 1).selectExpr("id % 50 as request_id", "timestamp_seconds((id * 7919) % 3001) as kafka_ts", "'t' as topic",
+                                                 "0 as kafka_partition", "id as kafka_offset", "1 as amount")
+    got = {(r.request_id, r.kafka_ts) for r in jobs.first_answers(made, rows).collect()}
+    assert got == {(r.request_id, r.t) for r in made.groupBy("request_id").agg(F.min("kafka_ts").alias("t")).collect()} and len(got) == 50
+
+
 def test_a_session_is_merged_across_batches(spark, scratch):
     rows = [word(i, "x", m * 60, key=k) for i, (m, k) in enumerate([(0, "a"), (20, "a"), (45, "a"), (46, "b"), (100, "a"), (3000, None)])]
     deliver(f"{scratch}/in", rows, [1, 2, 5], WORD_TYPES)
