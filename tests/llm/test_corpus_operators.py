@@ -386,6 +386,27 @@ def test_many_look_alikes_below_the_threshold_are_not_paired(spark):
     assert joined == {5000: 7, 5001: 2999}
 
 
+def test_plain_words_skip_the_full_tokenizer_only_where_it_changes_nothing(tmp_path):
+    path = packing.default_tokenizer()
+    known, asked = packing._WordTokens(path), []
+    full = known.tokenizer
+
+    class Asked:
+        def encode(self, text, **options):
+            asked.append(text)
+            return full.encode(text, **options)
+
+    known.tokenizer = Asked()
+    for word in ("plain", "caf\u00e9", "x7"):
+        assert known[word.encode()] == np.array(full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    assert asked == ["caf\u00e9", "x7"]
+    # A token of letters that was added to the vocabulary is found inside words too, by the full tokenizer alone.
+    full.add_tokens(["lai"])
+    full.save(str(tmp_path / "added.json"))
+    want = np.array(full.encode("plain", add_special_tokens=False).ids, "<u4").tobytes()
+    assert packing.token_ids("plain", str(tmp_path / "added.json")) == want
+
+
 def test_token_ids_equal_those_of_the_whole_text(monkeypatch):
     monkeypatch.setattr(packing, "_KNOWN_WORDS", 20)  # so that words are forgotten and met again
     monkeypatch.setattr(packing, "_loaded", {})
